@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 LOG_TABLES = ["trade_log", "fx_log", "enriched_log", "trade_frames", "group_offsets"]
@@ -19,8 +20,12 @@ def duck(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.datetime64):
+        return None if np.isnat(v) else v.astype("datetime64[ns]")
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):

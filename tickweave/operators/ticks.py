@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions import decode as D
-from tickweave.sources.logs import RECORD_ID, distinct_records
+from tickweave.sources.logs import LOG_COLUMNS, RECORD_ID, distinct_records
 
 TRADE_MEASURE = "price"
 FX_MEASURE = "fx_rate"
@@ -97,3 +97,19 @@ def fx_ticks(log: DataFrame, dedupe: bool = True) -> DataFrame:
 def of_series(ticks: DataFrame, series: str, name: str) -> DataFrame:
     """Ticks of one series; the name is matched trimmed and case-insensitively."""
     return ticks.where(F.col(series) == F.upper(F.trim(F.lit(name))))
+
+
+def kept_records(log: DataFrame, measure: str = TRADE_MEASURE) -> DataFrame:
+    """The distinct log records lenient decoding keeps, in the log layout."""
+    rest = [c for c in LOG_COLUMNS if c not in RECORD_ID]
+    text = D.text_of(F.col("value"))
+    fenced = log.select(
+        *RECORD_ID,
+        F.inline(
+            F.array(
+                F.struct(*[F.col(c) for c in rest], D.json_fields(text, ["timez", measure]).alias("_doc"))
+            )
+        ),
+    )
+    kept = fenced.where(D.drop_reason(D.text_of(F.col("value")), F.col("_doc")).isNull())
+    return distinct_records(kept.select(*LOG_COLUMNS))
