@@ -117,32 +117,43 @@ RESULT_SCHEMA = T.StructType(
         T.StructField("avg_fx_rate", T.DoubleType()),
         T.StructField("avg_price", T.DoubleType()),
         T.StructField("result", T.DoubleType()),
+        T.StructField(CORRUPT, T.StringType()),
     ]
 )
+RESULT_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    # A measure must be a JSON number: quoted numbers, NaN and infinities are errors.
+    "allowNonNumericNumbers": "false",
+}
 
 
-def strict_result(value: Column) -> Column:
-    """Decode an enriched-result message, failing the job on a bad record.
+def result_fields(value: Column) -> Column:
+    """Parse an enriched-result message; malformed input sets ``_corrupt_record``."""
+    return F.from_json(text_of(value), RESULT_SCHEMA, RESULT_OPTIONS)
 
-    The value must be a JSON object whose ``window_start_ws`` is text
-    ``yyyy-MM-dd HH:mm:ss`` and whose three measures are JSON numbers or
-    null; a missing field gives null.  Returns a struct with
-    ``window_start_ws`` as a UTC wall-clock ``timestamp_ntz``.
-    """
+
+def result_error(value: Column, doc: Column) -> Column:
+    """Why a result message fails strict decoding, or null when it is valid."""
     text = text_of(value)
-    doc = F.from_json(text, RESULT_SCHEMA, {"mode": "FAILFAST", "allowNonNumericNumbers": "false"})
     raw_time = doc["window_start_ws"]
     bad_time = raw_time.isNotNull() & (
         ~raw_time.rlike(RESULT_TIME_TEXT) | F.try_to_timestamp(raw_time, F.lit(RESULT_TIME_FORMAT)).isNull()
     )
-    checked = (
-        F.when(doc.isNull(), F.raise_error(F.concat(F.lit("undecodable enriched record: "), F.coalesce(text, F.lit("null")))))
-        .when(bad_time, F.raise_error(F.concat(F.lit("bad window_start_ws in enriched record: "), text)))
-        .otherwise(doc)
-    )
-    return F.struct(
-        F.to_timestamp_ntz(checked["window_start_ws"], F.lit(RESULT_TIME_FORMAT)).alias("window_start_ws"),
-        checked["avg_fx_rate"].alias("avg_fx_rate"),
-        checked["avg_price"].alias("avg_price"),
-        checked["result"].alias("result"),
+    return (
+        F.when(doc.isNull() | doc[CORRUPT].isNotNull() | ~text.rlike(OBJECT_END), F.lit("not a JSON object of numbers"))
+        .when(bad_time, F.lit("window_start_ws is not 'yyyy-MM-dd HH:mm:ss'"))
     )
+
+
+def strict_window_start(value: Column, doc: Column) -> Column:
+    """The window start of a valid result message; raises for an invalid one.
+
+    Every decoded row carries this column, so the check runs for every
+    record the scan reads, whatever later steps keep.
+    """
+    err = result_error(value, doc)
+    return F.when(
+        err.isNotNull(),
+        F.raise_error(F.concat(F.lit("undecodable enriched record ("), err, F.lit("): "), F.coalesce(text_of(value), F.lit("null")))),
+    ).otherwise(F.to_timestamp_ntz(doc["window_start_ws"], F.lit(RESULT_TIME_FORMAT)))
