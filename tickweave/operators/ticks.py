@@ -113,3 +113,29 @@ def kept_records(log: DataFrame, measure: str = TRADE_MEASURE) -> DataFrame:
     )
     kept = fenced.where(D.drop_reason(D.text_of(F.col("value")), F.col("_doc")).isNull())
     return distinct_records(kept.select(*LOG_COLUMNS))
+
+
+def record_health(log: DataFrame, measure: str = TRADE_MEASURE) -> DataFrame:
+    """Distinct records with decode outcome flags.
+
+    Returns ``topic, partition, offset, timestamp, null_key, decoded,
+    null_measure`` for every distinct record.
+    """
+    doc = F.col("_doc")
+    flags = _fenced(
+        _parsed(log, measure),
+        [
+            F.col("timestamp"),
+            F.col("key").isNull().alias("null_key"),
+            D.drop_reason(F.col("_text"), doc).isNull().alias("decoded"),
+            D.json_double(doc[measure]).isNull().alias("_measure_missing"),
+        ],
+    )
+    flags = flags.select(
+        *RECORD_ID,
+        "timestamp",
+        "null_key",
+        "decoded",
+        (F.col("decoded") & F.col("_measure_missing")).alias("null_measure"),
+    )
+    return distinct_records(flags)
