@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -36,6 +37,10 @@ def _norm(v):
         return v.to_datetime64()
     if hasattr(v, "to_datetime64"):
         return pd.Timestamp(v).to_datetime64()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return np.datetime64(v, "ns")
+    if isinstance(v, dt.datetime):
+        return pd.Timestamp(v).to_datetime64()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v
