@@ -40,12 +40,22 @@ def window_stats(
     size: str = DEFAULT_SIZE,
     time_col: str = "event_time",
 ) -> DataFrame:
-    """Mean and count of ``measure`` per (keys, window)."""
-    return ticks.groupBy(*keys, window_of(time_col, size)).agg(
+    """Mean and count of ``measure`` per (keys, window).
+
+    If ``ticks`` already carry a ``window`` column (see :func:`with_window`),
+    it is used as is.
+    """
+    win = F.col(WINDOW) if WINDOW in ticks.columns else window_of(time_col, size)
+    return ticks.groupBy(*keys, win).agg(
         F.avg(measure).alias(mean_name), F.count(measure).alias(count_name)
     )
 
 
+def with_window(ticks: DataFrame, size: str = DEFAULT_SIZE, time_col: str = "event_time") -> DataFrame:
+    """Add the ``window`` each tick falls in."""
+    return ticks.withColumn(WINDOW, F.window(time_col, size))
+
+
 def wall_clock(ts: Column) -> Column:
     """An instant as UTC wall-clock time (the session time zone is UTC)."""
     return ts.cast("timestamp_ntz")
