@@ -7,10 +7,10 @@ committed_offset, committed_at, metadata``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.operators.sequence import previous_value, runs_missing
+from tickweave.operators.sequence import runs_missing
 from tickweave.sources.logs import LOG_COLUMNS, RECORD_ID
 
 PARTITION = ["topic", "partition"]
@@ -70,26 +70,43 @@ def repeated_sends(
 ) -> DataFrame:
     """Records whose exact key and value bytes were sent earlier in the partition.
 
-    ``records`` are distinct records (one row per record id).  A record is a
+    ``records`` are log records (archive copies allowed).  A record is a
     repeat when the greatest lower offset of its partition holding identical
     key and value bytes (null keys equal) has a timestamp at most
     ``within_ms`` before its own.  Returns ``topic, partition, offset,
     original_offset, delay_ms``.
 
-    Offsets increase with arrival in a partition, so the greatest lower offset
-    with the same bytes is also the latest earlier send; only it can be
-    within the delay when any is.
+    Offsets increase with arrival in a partition, so the greatest lower
+    offset with the same bytes is also the latest earlier send, and only it
+    can be within the delay.  Arrivals are cut into buckets of ``within_ms``;
+    an original within the delay lies in the record's bucket or the one
+    before, so each record is also offered to the next bucket as a possible
+    original.  One shuffle on (bytes, bucket) then finds every predecessor
+    with a window ``lag``; a window partition holds only sends of one
+    message within two buckets, however often the message repeats overall.
     """
     group = [*PARTITION, "key", "value"]
-    prev = previous_value(records.select(*group, "offset"), group, "offset", "original_offset")
-    prev = prev.where(F.col("original_offset").isNotNull()).select(*PARTITION, "offset", "original_offset")
-    ts = records.select(*RECORD_ID, "timestamp")
-    orig_ts = ts.select(
-        *PARTITION, F.col("offset").alias("original_offset"), F.col("timestamp").alias("_orig_ts")
+    ms = F.floor(F.unix_micros("timestamp") / 1000).cast("long")
+    base = records.select(*group, "offset", ms.alias("_ms")).withColumn(
+        "_bucket", F.floor(F.col("_ms") / within_ms).cast("long")
     )
-    joined = prev.join(ts, on=RECORD_ID).join(orig_ts, on=[*PARTITION, "original_offset"])
-    delay = (F.unix_micros("timestamp") - F.unix_micros("_orig_ts")) / 1000
-    out = joined.select(*RECORD_ID, "original_offset", F.floor(delay).cast("long").alias("delay_ms"))
+    offered = base.select(*group, "offset", "_ms", F.explode(F.array(
+        F.struct(F.col("_bucket").alias("b"), F.lit(True).alias("own")),
+        F.struct((F.col("_bucket") + 1).alias("b"), F.lit(False).alias("own")),
+    )).alias("_at"))
+    offered = offered.select(*group, "offset", "_ms", F.col("_at.b").alias("_b"), F.col("_at.own").alias("_own"))
+    cols = [*group, "_b", "offset", "_ms", "_own"]
+    # Archive copies collapse here, inside the one shuffle.
+    rows = offered.repartition(*group, "_b").select(*cols).distinct()
+    w = Window.partitionBy(*group, "_b").orderBy("offset")
+    rows = rows.select(
+        *PARTITION, "offset", "_ms", "_own",
+        F.lag("offset").over(w).alias("original_offset"),
+        F.lag("_ms").over(w).alias("_orig_ms"),
+    )
+    found = rows.where(F.col("_own") & F.col("original_offset").isNotNull())
+    delay = F.col("_ms") - F.col("_orig_ms")
+    out = found.select(*RECORD_ID, "original_offset", delay.alias("delay_ms"))
     return out.where(F.col("delay_ms").between(0, within_ms))
 
 

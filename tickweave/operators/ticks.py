@@ -51,13 +51,15 @@ def decode_ticks(
     measure: str = TRADE_MEASURE,
     series: str = TRADE_SERIES,
     dedupe: bool = True,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Decode a tick topic leniently into typed ticks.
 
     ``dedupe`` collapses archive copies of a record; it is only turned off
     for sources that cannot repeat a record (a Kafka stream).  The
-    de-duplication runs after decoding, so only the narrow tick columns of
-    usable records are shuffled.
+    de-duplication runs after decoding and after projecting to ``columns``
+    (the record id is always kept), so only the columns a job needs, of
+    usable records, are shuffled.
     """
     doc = F.col("_doc")
     timez = D.epoch_millis(doc["timez"])
@@ -73,6 +75,8 @@ def decode_ticks(
     ticks = ticks.select(
         *RECORD_ID, series, "timez", D.event_time(F.col("timez")).alias("event_time"), measure, "arrived"
     )
+    if columns is not None:
+        ticks = ticks.select(*RECORD_ID, *[c for c in columns if c not in RECORD_ID])
     return distinct_records(ticks) if dedupe else ticks
 
 
@@ -86,12 +90,12 @@ def quarantine(log: DataFrame, measure: str = TRADE_MEASURE) -> DataFrame:
     return distinct_records(dropped)
 
 
-def trade_ticks(log: DataFrame, dedupe: bool = True) -> DataFrame:
-    return decode_ticks(log, TRADE_MEASURE, TRADE_SERIES, dedupe)
+def trade_ticks(log: DataFrame, dedupe: bool = True, columns: list[str] | None = None) -> DataFrame:
+    return decode_ticks(log, TRADE_MEASURE, TRADE_SERIES, dedupe, columns)
 
 
-def fx_ticks(log: DataFrame, dedupe: bool = True) -> DataFrame:
-    return decode_ticks(log, FX_MEASURE, FX_SERIES, dedupe)
+def fx_ticks(log: DataFrame, dedupe: bool = True, columns: list[str] | None = None) -> DataFrame:
+    return decode_ticks(log, FX_MEASURE, FX_SERIES, dedupe, columns)
 
 
 def of_series(ticks: DataFrame, series: str, name: str) -> DataFrame:
@@ -99,8 +103,8 @@ def of_series(ticks: DataFrame, series: str, name: str) -> DataFrame:
     return ticks.where(F.col(series) == F.upper(F.trim(F.lit(name))))
 
 
-def kept_records(log: DataFrame, measure: str = TRADE_MEASURE) -> DataFrame:
-    """The distinct log records lenient decoding keeps, in the log layout."""
+def kept_records(log: DataFrame, measure: str = TRADE_MEASURE, dedupe: bool = True) -> DataFrame:
+    """The log records lenient decoding keeps, in the log layout (distinct unless ``dedupe`` is off)."""
     rest = [c for c in LOG_COLUMNS if c not in RECORD_ID]
     text = D.text_of(F.col("value"))
     fenced = log.select(
@@ -111,8 +115,8 @@ def kept_records(log: DataFrame, measure: str = TRADE_MEASURE) -> DataFrame:
             )
         ),
     )
-    kept = fenced.where(D.drop_reason(D.text_of(F.col("value")), F.col("_doc")).isNull())
-    return distinct_records(kept.select(*LOG_COLUMNS))
+    kept = fenced.where(D.drop_reason(D.text_of(F.col("value")), F.col("_doc")).isNull()).select(*LOG_COLUMNS)
+    return distinct_records(kept) if dedupe else kept
 
 
 def record_health(log: DataFrame, measure: str = TRADE_MEASURE) -> DataFrame:

@@ -31,11 +31,11 @@ WATERMARK_DELAY = "5 seconds"
 
 
 def _trades(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.trade_ticks(read_log(spark, base_dir, TRADE_LOG))
+    return K.trade_ticks(read_log(spark, base_dir, TRADE_LOG), columns=["symbol", "event_time", "price"])
 
 
 def _rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return K.fx_ticks(read_log(spark, base_dir, FX_LOG))
+    return K.fx_ticks(read_log(spark, base_dir, FX_LOG), columns=["pair", "event_time", "fx_rate"])
 
 
 def symbol_window_stats(spark: SparkSession, base_dir: str, symbol: str = SYMBOL, size: str = WINDOW_SIZE) -> DataFrame:

@@ -85,7 +85,8 @@ def archive_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def producer_retry_duplicates(spark: SparkSession, base_dir: str, within_ms: int = 5000) -> DataFrame:
     """Trade records re-sent by a producer: same key and value bytes within seconds."""
     session.prepare(spark)
-    kept = K.kept_records(read_log(spark, base_dir, TRADE_LOG), K.TRADE_MEASURE)
+    # Archive copies collapse inside the ordered scan (it works on distinct rows).
+    kept = K.kept_records(read_log(spark, base_dir, TRADE_LOG), K.TRADE_MEASURE, dedupe=False)
     return A.repeated_sends(kept, within_ms)
 
 

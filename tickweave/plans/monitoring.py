@@ -29,9 +29,12 @@ def _rates(spark, base_dir):
     return K.fx_ticks(read_log(spark, base_dir, FX_LOG))
 
 
-def _both_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
-    cols = ["topic", "partition", "offset", "event_time", "arrived"]
-    return _trades(spark, base_dir).select(*cols).unionByName(_rates(spark, base_dir).select(*cols))
+def _both_feeds(spark: SparkSession, base_dir: str, cols=("event_time", "arrived")) -> DataFrame:
+    """Decoded ticks of both feeds, projected to ``cols`` before de-duplication."""
+    cols = list(cols)
+    trades = K.trade_ticks(read_log(spark, base_dir, TRADE_LOG), columns=cols)
+    rates = K.fx_ticks(read_log(spark, base_dir, FX_LOG), columns=cols)
+    return trades.unionByName(rates)
 
 
 def _hour(ts: str | Column) -> Column:
@@ -81,8 +84,11 @@ def ordering_report(spark: SparkSession, base_dir: str, delay_ms: int = WATERMAR
     """Per partition: ticks, ticks a per-partition watermark would have passed,
     and the greatest lag behind the running maximum event time."""
     session.prepare(spark)
-    t = _both_feeds(spark, base_dir).select("topic", "partition", "offset", F.unix_millis("event_time").alias("ms"))
-    m = S.prior_max(t, ["topic", "partition"], "offset", "ms", "prior")
+    t = _both_feeds(spark, base_dir, ["event_time"]).select(
+        "topic", "partition", "offset", F.unix_millis("event_time").alias("ms")
+    )
+    # The ordered scan reads its input twice (rows and block summaries).
+    m = S.prior_max(session.materialized(t), ["topic", "partition"], "offset", "ms", "prior")
     behind = F.col("prior") - F.col("ms")
     return m.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("ticks"),
@@ -175,7 +181,7 @@ def fx_silent_gaps(spark: SparkSession, base_dir: str, threshold_seconds: int =
     """Stretches longer than the threshold between consecutive event times of a pair."""
     session.prepare(spark)
     t = _rates(spark, base_dir).where(F.col("pair").isNotNull()).select("pair", F.unix_millis("event_time").alias("ms"))
-    p = S.previous_value(t, ["pair"], "ms", "prev_ms", width=1 << 22)
+    p = S.previous_value(session.materialized(t.distinct()), ["pair"], "ms", "prev_ms", width=1 << 22)
     gaps = p.where(F.col("ms") - F.col("prev_ms") > threshold_seconds * 1000)
     return gaps.select(
         "pair",

@@ -56,7 +56,7 @@ def enriched_window_gaps(spark: SparkSession, base_dir: str, window_seconds: int
     session.prepare(spark)
     rows = _results(spark, base_dir).where(F.col("symbol").isNotNull() & F.col("window_start_ws").isNotNull())
     secs = rows.select("symbol", F.unix_seconds(F.col("window_start_ws").cast("timestamp")).alias("_s"))
-    runs = S.runs_missing(secs, ["symbol"], "_s", step=window_seconds)
+    runs = S.runs_missing(session.materialized(secs.distinct()), ["symbol"], "_s", step=window_seconds)
     return runs.select(
         "symbol",
         F.timestamp_seconds("gap_start").cast("timestamp_ntz").alias("gap_start"),

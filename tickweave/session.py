@@ -57,3 +57,14 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the work root for one run."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialized(df):
+    """Write ``df`` once to the checkpoint directory and read it from there.
+
+    Used where a plan reads the same expensive input (decoded messages) in
+    two branches: the branches then share one computation, and the lineage
+    is cut, so a lost executor re-reads the checkpoint instead of re-parsing.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -50,8 +50,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def widened(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    An archive of many files already scans in parallel and is returned
+    unchanged.  A table of one unsplittable file (one Parquet row group)
+    would otherwise decode on a single core; it is small by construction,
+    so the round-robin shuffle that spreads it is cheap.  Filters and column
+    pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+    return widened(spark.read.parquet(table_path(base_dir, name)))
 
 
 def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
