@@ -11,9 +11,11 @@ partitions its batch falls into:
    which cuts the lineage back to the table so it can be overwritten;
 4. overwrite exactly those partitions (``partitionOverwriteMode=dynamic``).
 
-Every touched partition also receives one placeholder row (``_live`` false),
-so a merge that leaves a partition without live rows still replaces it;
-readers keep live rows only.  Nothing is ever deleted by path.
+Tables whose merges can empty a partition (range replacement) give every
+touched partition one placeholder row (``_live`` false), so a partition left
+without live rows is still replaced; their readers keep live rows only.
+Insert-only tables never empty a partition and hold exactly their rows.
+Nothing is ever deleted by path.
 
 A crash during step 4 leaves some partitions replaced and others not; merges
 are idempotent, so re-running the batch repairs the table.
@@ -37,10 +39,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Live rows of a table (an empty DataFrame when it does not exist yet)."""
+def read_rows(spark: SparkSession, path: str, schema: T.StructType, placeholders: bool = False) -> DataFrame:
+    """Rows of a table (an empty DataFrame when it does not exist yet).
+
+    ``placeholders`` marks a table written with placeholder rows; only its
+    live rows are returned.
+    """
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
+    if not placeholders:
+        return spark.read.schema(schema).parquet(path)
     df = spark.read.schema(T.StructType([*schema.fields, T.StructField(LIVE, T.BooleanType())])).parquet(path)
     return df.where(F.col(LIVE)).drop(LIVE)
 
@@ -59,23 +67,27 @@ def replace_partitions(
     partition_cols: Sequence[str],
     touched: DataFrame,
     rebuild: Callable[[DataFrame], DataFrame],
+    placeholders: bool = False,
 ) -> None:
     """Rewrite the partitions listed in ``touched`` with ``rebuild(current rows)``.
 
     ``touched`` holds distinct values of ``partition_cols``; ``rebuild``
-    receives the live rows of those partitions and returns their new rows
-    (same schema, partition columns included).
+    receives the current rows of those partitions and returns their new rows
+    (same schema, partition columns included).  With ``placeholders`` each
+    touched partition also gets a placeholder row (see the module notes).
     """
     touched = touched.select(*partition_cols).distinct()
-    current = semi_join_null_safe(read_rows(spark, path, schema), touched, partition_cols)
-    new_rows = rebuild(current).select(*schema.fieldNames()).withColumn(LIVE, F.lit(True))
-    placeholders = touched.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) if f.name not in partition_cols else F.col(f.name) for f in schema.fields],
-        F.lit(False).alias(LIVE),
-    )
+    current = semi_join_null_safe(read_rows(spark, path, schema, placeholders), touched, partition_cols)
+    content = rebuild(current).select(*schema.fieldNames())
+    if placeholders:
+        marks = touched.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) if f.name not in partition_cols else F.col(f.name) for f in schema.fields],
+            F.lit(False).alias(LIVE),
+        )
+        content = content.withColumn(LIVE, F.lit(True)).unionByName(marks)
     # No repartitioning by partition value: a hot partition is written by
     # many tasks (several files) rather than by one.
-    content = new_rows.unionByName(placeholders).checkpoint(eager=True)
+    content = content.checkpoint(eager=True)
     (
         content.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -125,7 +137,7 @@ def replace_range(
     """
     schema = rows.schema
     in_range = (F.col(range_col) >= F.lit(lo)) & (F.col(range_col) < F.lit(hi))
-    old = read_rows(spark, path, schema)
+    old = read_rows(spark, path, schema, placeholders=True)
     if partition_filter is not None:
         old = old.where(partition_filter)
     touched = rows.select(*partition_cols).unionByName(old.where(in_range).select(*partition_cols))
@@ -133,4 +145,4 @@ def replace_range(
     def rebuild(current: DataFrame) -> DataFrame:
         return current.where(~in_range).unionByName(rows)
 
-    replace_partitions(spark, path, schema, partition_cols, touched, rebuild)
+    replace_partitions(spark, path, schema, partition_cols, touched, rebuild, placeholders=True)

@@ -174,7 +174,7 @@ def read_backfill_table(spark: SparkSession, table: str) -> DataFrame:
             T.StructField("window_date", T.DateType()),
         ]
     )
-    return M.read_rows(spark, table, schema).select(*BACKFILL_COLUMNS)
+    return M.read_rows(spark, table, schema, placeholders=True).select(*BACKFILL_COLUMNS)
 
 
 def enriched_backfill_merge(
