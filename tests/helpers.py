@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL or pandas."""
+"""Comparison helpers: Spark results against DuckDB SQL or pandas."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Window and enrichment jobs against their reference SQL."""
+"""Window and enrichment jobs against their DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_matches_reference_sql(spark, name, job, sql, key, folder):
+def test_matches_duckdb_sql(spark, name, job, sql, key, folder):
     from conftest import data_dir
 
     base = data_dir(folder)

@@ -1,4 +1,4 @@
-"""Log audit jobs against reference SQL and brute-force checks."""
+"""Log audit jobs against DuckDB SQL and brute-force checks."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_matches_reference_sql(spark, name, job, sql, key, folder):
+def test_matches_duckdb_sql(spark, name, job, sql, key, folder):
     base = data_dir(folder)
     actual = job(spark, base).toPandas()
     expected = duck(base, sql)

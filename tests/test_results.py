@@ -1,4 +1,4 @@
-"""Enriched-topic jobs against reference SQL, plus strict-decoding failures."""
+"""Enriched-topic jobs against DuckDB SQL, plus strict-decoding failures."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
-def test_matches_reference_sql(spark, name, job, sql, key, folder):
+def test_matches_duckdb_sql(spark, name, job, sql, key, folder):
     base = data_dir(folder)
     actual = job(spark, base).toPandas()
     expected = duck(base, sql)

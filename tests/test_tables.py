@@ -111,7 +111,7 @@ def test_backfill_replaces_only_its_range(spark, small_dir, tmp_path):
     assert sorted(TB.read_backfill_table(spark, table).collect()) == sorted(rows)
 
 
-def test_tables_match_reference_sql(spark, small_dir):
+def test_tables_match_duckdb_sql(spark, small_dir):
     from helpers import duck
 
     for job, sql, key in [

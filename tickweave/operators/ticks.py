@@ -41,7 +41,7 @@ def _fenced(parsed: DataFrame, fields: list) -> DataFrame:
     Filters on decoded columns are pushed down by the optimizer until they
     meet a generator; without this fence a filter on a decoded column would
     be rewritten in terms of ``from_json`` and parse every message again for
-    each reference.
+    every use of the column.
     """
     return parsed.select(*RECORD_ID, F.inline(F.array(F.struct(*fields))))
 

@@ -173,7 +173,7 @@ def symbol_enriched_all_pairs(spark: SparkSession, base_dir: str, size: str = WI
     return J.convert(J.window_join(ws, fx), lead=["symbol", "pair"])
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Expected results as DuckDB SQL ------------------------------------------------------
 # Independent statements of what the jobs above return (default parameters),
 # used by the tests.  Windows are computed by flooring epoch milliseconds.
 

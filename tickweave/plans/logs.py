@@ -90,7 +90,7 @@ def producer_retry_duplicates(spark: SparkSession, base_dir: str, within_ms: int
     return A.repeated_sends(kept, within_ms)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Expected results as DuckDB SQL ------------------------------------------------------
 
 _ARCHIVE = """archive AS (
   SELECT * FROM trade_log UNION ALL SELECT * FROM fx_log UNION ALL SELECT * FROM enriched_log

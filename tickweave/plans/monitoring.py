@@ -191,7 +191,7 @@ def fx_silent_gaps(spark: SparkSession, base_dir: str, threshold_seconds: int =
     )
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Expected results as DuckDB SQL ------------------------------------------------------
 
 _FEEDS = "WITH" + TRADE_TICKS_CTE + "," + FX_TICKS_CTE + """,
 feeds AS (

@@ -119,7 +119,7 @@ def enriched_reconciliation(spark: SparkSession, base_dir: str, pair: str = enri
     return j.select("symbol", "window_start_ws", status.alias("status"), "topic_result", "recomputed_result")
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Expected results as DuckDB SQL ------------------------------------------------------
 # DuckDB raises on malformed JSON, which matches the strict decoding rule.
 
 ENRICHED_CTE = """

@@ -196,7 +196,7 @@ def enriched_backfill_merge(
     return read_backfill_table(spark, table)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Expected results as DuckDB SQL ------------------------------------------------------
 
 TICK_ARCHIVE_EXPORT_SQL = "WITH" + TRADE_TICKS_CTE + """
 SELECT *, CAST(event_time AS DATE) AS event_date, hour(event_time)::INTEGER AS event_hour FROM trade_ticks"""
