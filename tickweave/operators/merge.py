@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 LIVE = "_live"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -45,7 +45,7 @@ def read_rows(spark: SparkSession, path: str, schema: T.StructType, placeholders
     ``placeholders`` marks a table written with placeholder rows; only its
     live rows are returned.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     if not placeholders:
         return spark.read.schema(schema).parquet(path)
