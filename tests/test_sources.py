@@ -31,3 +31,11 @@ def test_work_dirs_are_fresh_and_below_the_checkpoint_dir(spark):
 
 def test_table_path():
     assert S.table_path("/data/", "trade_log") == "/data/trade_log.parquet"
+
+
+def test_command_line_lists_runnable_jobs():
+    from tickweave.__main__ import jobs
+
+    names = jobs()
+    assert "enriched_prices" in names and "symbol_enriched_stream" in names
+    assert "backfill_range" not in names

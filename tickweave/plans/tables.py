@@ -23,7 +23,7 @@ from tickweave.operators import windows as W
 from tickweave.plans import enrichment
 from tickweave.plans.results import ENRICHED_CTE, latest_per_window
 from tickweave.plans.ticks import TRADE_TICKS_CTE, TRADE_TICKS_SQL
-from tickweave.sources.logs import ENRICHED_LOG, FX_LOG, TRADE_LOG, read_log
+from tickweave.sources.logs import ENRICHED_LOG, FX_LOG, LOG_SCHEMA, TRADE_LOG, read_log
 
 TICK_COLUMNS = ["topic", "partition", "offset", "symbol", "timez", "event_time", "price", "arrived"]
 TICK_PARTITIONS = ["event_date", "event_hour"]
@@ -44,16 +44,11 @@ def merge_ticks(spark: SparkSession, table: str, log_batch: DataFrame) -> None:
 
 
 def tick_schema(spark: SparkSession) -> T.StructType:
-    empty = spark.createDataFrame([], read_log_schema())
+    """Schema of the tick table (decoded ticks plus event date and hour)."""
+    empty = spark.createDataFrame([], LOG_SCHEMA)
     return with_event_partitions(K.trade_ticks(empty).select(*TICK_COLUMNS)).schema
 
 
-def read_log_schema() -> T.StructType:
-    from tickweave.sources.logs import LOG_SCHEMA
-
-    return LOG_SCHEMA
-
-
 def read_ticks(spark: SparkSession, table: str) -> DataFrame:
     return M.read_rows(spark, table, tick_schema(spark))
 
@@ -114,7 +109,7 @@ def _table_schema(spark: SparkSession, records: DataFrame) -> T.StructType:
 
 def read_enriched_table(spark: SparkSession, root: str) -> DataFrame:
     empty = _with_window_date(
-        R.decode_results(spark.createDataFrame([], read_log_schema())).select(*R.RESULT_COLUMNS)
+        R.decode_results(spark.createDataFrame([], LOG_SCHEMA)).select(*R.RESULT_COLUMNS)
     )
     rows = M.read_rows(spark, f"{root}/table", _table_schema(spark, empty))
     return rows.select(*ENRICHED_KEY, "avg_fx_rate", "avg_price", "result", "versions")
