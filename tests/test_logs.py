@@ -71,3 +71,25 @@ def test_gap_sizes_sum_to_missing(spark, small_dir):
 def test_replay_count_is_distinct_ids(spark, odd_dir):
     log = spark.read.parquet(f"{odd_dir}/trade_log.parquet")
     assert L.trade_log_replay(spark, odd_dir).count() == log.select(*ID).distinct().count()
+
+
+@pytest.mark.parametrize("limit", [0, 10**9])
+def test_archive_copies_detects_unequal_copies(spark, limit):
+    from tickweave.operators import audit as A
+
+    # Made-up archive rows: an exact copy, a copy that differs in value, and one that differs by a null key.
+    rows = [
+        (b"K", b"v1", "t", 0, 1, 0),
+        (b"K", b"v1", "t", 0, 1, 0),
+        (b"K", b"v2", "t", 0, 2, 0),
+        (b"K", b"v3", "t", 0, 2, 0),
+        (None, b"v4", "t", 0, 3, 0),
+        (b"v4", None, "t", 0, 3, 0),
+        (b"K", b"v5", "t", 0, 4, 0),
+    ]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestampType int")
+    df = df.withColumn("timestamp", F.lit("2024-01-01 00:00:00").cast("timestamp")).select(
+        "key", "value", "topic", "partition", "offset", "timestamp", "timestampType"
+    )
+    got = {r.offset: (r.copies, r.identical) for r in A.archive_copies(df, broadcast_id_limit=limit).collect()}
+    assert got == {1: (2, True), 2: (2, False), 3: (2, False)}

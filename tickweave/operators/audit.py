@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickweave import session
 from tickweave.operators.sequence import runs_missing
 from tickweave.sources.logs import LOG_COLUMNS, RECORD_ID
 
@@ -47,21 +48,39 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     return runs.select(*PARTITION, "gap_start", "gap_end", F.col("missing").alias("size"))
 
 
-def archive_copies(log: DataFrame) -> DataFrame:
+BROADCAST_ID_LIMIT = 5_000_000
+
+
+def archive_copies(log: DataFrame, broadcast_id_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
     """Records held by more than one archived row.
 
-    Returns ``topic, partition, offset, copies, identical``.  Rows are first
-    collapsed to distinct whole rows with their multiplicity (map-side
-    combined), then counted per record id; a record is ``identical`` when all
-    its rows collapse to one distinct row (nulls equal to nulls).
+    Returns ``topic, partition, offset, copies, identical``; ``identical`` is
+    true when all rows of the record are equal in every column (nulls equal).
+
+    Only ids and row fingerprints (two independent hashes of all columns) are
+    shuffled to count copies.  Copies with different fingerprints certainly
+    differ.  Records whose copies share one fingerprint are confirmed on
+    their full rows: those rows are fetched with a semi-join on the (small)
+    set of repeated ids, broadcast when the set is at most
+    ``broadcast_id_limit`` ids and shuffled otherwise.
     """
-    distinct_rows = log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    per_id = distinct_rows.groupBy(*RECORD_ID).agg(
-        F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants")
+    fp = log.select(
+        *RECORD_ID, F.xxhash64(*LOG_COLUMNS).alias("_h1"), F.hash(*LOG_COLUMNS).alias("_h2")
     )
-    return per_id.where(F.col("copies") > 1).select(
-        *RECORD_ID, F.col("copies").cast("long").alias("copies"), (F.col("_variants") == 1).alias("identical")
+    per_fp = fp.groupBy(*RECORD_ID, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = per_fp.groupBy(*RECORD_ID).agg(
+        F.sum("_n").cast("long").alias("copies"), F.count(F.lit(1)).alias("_prints")
+    ).where(F.col("copies") > 1)
+    repeated = session.materialized(repeated)
+    to_confirm = repeated.where(F.col("_prints") == 1).select(*RECORD_ID)
+    side = F.broadcast(to_confirm) if to_confirm.count() <= broadcast_id_limit else to_confirm
+    rows = log.join(side, on=RECORD_ID, how="left_semi")
+    variants = rows.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).groupBy(*RECORD_ID).agg(
+        F.count(F.lit(1)).alias("_variants")
     )
+    out = repeated.join(variants, on=RECORD_ID, how="left")
+    same = (F.col("_prints") == 1) & (F.coalesce(F.col("_variants"), F.lit(0)) == 1)
+    return out.select(*RECORD_ID, "copies", same.alias("identical"))
 
 
 def repeated_sends(
