@@ -179,3 +179,62 @@ def test_window_stream_emits_final_windows_only(spark, small_dir, job):
     assert set(batch) - set(stream) <= {w for w in batch if w >= last - dt.timedelta(seconds=10)}
     for w, r in stream.items():
         assert r["count"] == batch[w]["count"]
+
+
+def _rows(df, key):
+    return {tuple(getattr(r, k) for k in key): r for r in df.collect()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_symbol_enriched_stream_rows_are_batch_rows(spark, folder):
+    from conftest import data_dir
+    from tickweave.plans import enrichment as E
+    from tickweave.streaming import replay
+
+    base = data_dir(folder)
+    stream = _rows(replay.symbol_enriched_stream(spark, base), ["symbol", "window_start_ws"])
+    batch = _rows(E.symbol_enriched_prices(spark, base), ["symbol", "window_start_ws"])
+    assert stream and set(stream) <= set(batch)
+    for k, r in stream.items():
+        want = batch[k].result
+        assert r.result == want or (r.result is not None and want is not None and r.result == pytest.approx(want, rel=1e-12))
+    # Only windows too close to the end of the data to be final may be missing.
+    last = max(k[1] for k in batch)
+    assert all(k[1] >= last - dt.timedelta(seconds=10) for k in set(batch) - set(stream))
+
+
+@pytest.mark.parametrize("job", ["enriched_stream_replay", "quiet_feed_heartbeats"])
+def test_enrichment_streams_rows_are_batch_rows(spark, small_dir, job):
+    from tickweave.plans import enrichment as E
+    from tickweave.streaming import replay
+
+    stream = _rows(getattr(replay, job)(spark, small_dir), ["window_start_ws"])
+    batch = _rows(E.enriched_prices(spark, small_dir), ["window_start_ws"])
+    assert stream and set(stream) <= set(batch)
+    for k, r in stream.items():
+        for got, want in [(r.avg_fx_rate, batch[k].avg_fx_rate), (r.avg_price, batch[k].avg_price)]:
+            assert got == want or (got is not None and want is not None and got == pytest.approx(want, rel=1e-12))
+    last = max(k[0] for k in batch)
+    assert all(k[0] >= last - dt.timedelta(seconds=10) for k in set(batch) - set(stream))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_log_archive_stream_equals_replay(spark, folder):
+    from conftest import data_dir
+    from tickweave.plans import logs as L
+    from tickweave.streaming import replay
+
+    base = data_dir(folder)
+    archived = replay.log_archive_stream(spark, base).drop("hour")
+    batch = L.trade_log_replay(spark, base)
+    assert archived.count() == batch.count()
+    assert archived.exceptAll(batch).count() == 0
+
+
+def test_chart_stream_equals_chart_query(spark, small_dir):
+    from tickweave.plans import results as R
+    from tickweave.streaming import replay
+
+    assert sorted(replay.chart_latest_stream(spark, small_dir).collect()) == sorted(
+        R.chart_latest_points(spark, small_dir).collect()
+    )
