@@ -58,10 +58,13 @@ def widened(df: DataFrame) -> DataFrame:
     so the round-robin shuffle that spreads it is cheap.  Filters and column
     pruning still reach the scan below the repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        planned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan as planned.
+        return df
+    return df.repartition(cores) if planned < cores else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
