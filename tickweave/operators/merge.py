@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickweave.session import materialized
+
 LIVE = "_live"
 
 
@@ -77,6 +79,7 @@ def replace_partitions(
     touched partition also gets a placeholder row (see the module notes).
     """
     touched = touched.select(*partition_cols).distinct()
+    exists = path_exists(spark, path)
     current = semi_join_null_safe(read_rows(spark, path, schema, placeholders), touched, partition_cols)
     content = rebuild(current).select(*schema.fieldNames())
     if placeholders:
@@ -86,8 +89,10 @@ def replace_partitions(
         )
         content = content.withColumn(LIVE, F.lit(True)).unionByName(marks)
     # No repartitioning by partition value: a hot partition is written by
-    # many tasks (several files) rather than by one.
-    content = content.checkpoint(eager=True)
+    # many tasks (several files) rather than by one.  Cutting the lineage is
+    # only needed when the new content was computed from the table itself.
+    if exists:
+        content = content.checkpoint(eager=True)
     (
         content.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -109,7 +114,9 @@ def insert_absent(
     partition).  Re-running a batch adds nothing.
     """
     schema = batch.schema
-    batch = batch.dropDuplicates(list(key_cols))
+    # The batch feeds both the list of touched partitions and their new
+    # content: compute it (decoding included) once.
+    batch = materialized(batch.dropDuplicates(list(key_cols)))
 
     def rebuild(current: DataFrame) -> DataFrame:
         fresh = batch.join(current.select(*key_cols), on=list(key_cols), how="left_anti")
@@ -136,6 +143,7 @@ def replace_range(
     every row of the range satisfies) lets the scan for the latter prune.
     """
     schema = rows.schema
+    rows = materialized(rows)
     in_range = (F.col(range_col) >= F.lit(lo)) & (F.col(range_col) < F.lit(hi))
     old = read_rows(spark, path, schema, placeholders=True)
     if partition_filter is not None:

@@ -175,19 +175,23 @@ def read_backfill_table(spark: SparkSession, table: str) -> DataFrame:
 def enriched_backfill_merge(
     spark: SparkSession, base_dir: str, pair: str = enrichment.PAIR, table: str | None = None
 ) -> DataFrame:
-    """Backfill every event day of the feeds into the keyed converted-price table.
+    """Backfill all event time of the feeds into the keyed converted-price table.
 
-    One backfill run per UTC day that holds trade ticks (days are on window
-    boundaries); returns the table's content.
+    One backfill run over whole UTC days from the first to the last day
+    holding trade ticks (day bounds are window boundaries); only the window
+    dates with rows are written.  Returns the table's content.
     """
     session.prepare(spark)
     table = table or session.new_work_dir(spark, "enriched_backfill")
-    trades = K.trade_ticks(read_log(spark, base_dir, TRADE_LOG))
-    days = [r.d for r in trades.select(F.to_date("event_time").alias("d")).distinct().orderBy("d").collect()]
-    utc = dt.timezone.utc
-    for d in days:
-        lo = dt.datetime(d.year, d.month, d.day, tzinfo=utc)
-        backfill_range(spark, base_dir, table, lo, lo + dt.timedelta(days=1), pair)
+    trades = K.trade_ticks(read_log(spark, base_dir, TRADE_LOG), columns=["event_time"])
+    span = trades.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
+    if span.lo is not None:
+        utc = dt.timezone.utc
+        first = span.lo.astimezone(utc) if span.lo.tzinfo else span.lo.replace(tzinfo=utc)
+        last = span.hi.astimezone(utc) if span.hi.tzinfo else span.hi.replace(tzinfo=utc)
+        lo = dt.datetime(first.year, first.month, first.day, tzinfo=utc)
+        hi = dt.datetime(last.year, last.month, last.day, tzinfo=utc) + dt.timedelta(days=1)
+        backfill_range(spark, base_dir, table, lo, hi, pair)
     return read_backfill_table(spark, table)
 
 
