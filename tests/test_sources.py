@@ -39,3 +39,13 @@ def test_command_line_lists_runnable_jobs():
     names = jobs()
     assert "enriched_prices" in names and "symbol_enriched_stream" in names
     assert "backfill_range" not in names
+
+
+def test_command_line_writes_a_job_result(spark, tiny_dir, tmp_path):
+    from tickweave.__main__ import main
+
+    out = str(tmp_path / "converted")
+    main(["enriched_prices", tiny_dir, "--out", out])
+    from tickweave.plans import enrichment as E
+
+    assert sorted(spark.read.parquet(out).collect()) == sorted(E.enriched_prices(spark, tiny_dir).collect())

@@ -165,14 +165,17 @@ def test_ingest_stream_equals_batch_ingest(spark, tiny_dir):
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", ["price_window_stream", "fx_window_stream"])
-def test_window_stream_emits_final_windows_only(spark, small_dir, job):
+def test_window_stream_emits_final_windows_only(spark, job, folder):
+    from conftest import data_dir
     from tickweave.plans import enrichment as E
     from tickweave.streaming import replay
 
-    stream = {r.window_start: r for r in getattr(replay, job)(spark, small_dir).collect()}
+    base = data_dir(folder)
+    stream = {r.window_start: r for r in getattr(replay, job)(spark, base).collect()}
     batch_job = E.price_windows if job == "price_window_stream" else E.fx_windows
-    batch = {r.window_start: r for r in batch_job(spark, small_dir).collect()}
+    batch = {r.window_start: r for r in batch_job(spark, base).collect()}
     assert set(stream) <= set(batch)
     last = max(batch)
     # Everything but the windows still open at the end of the data is final.
