@@ -35,15 +35,17 @@ def _parsed(log: DataFrame, measure: str) -> DataFrame:
     )
 
 
-def _fenced(parsed: DataFrame, fields: list) -> DataFrame:
+def _fenced(parsed: DataFrame, fields: list, passthrough: tuple = ()) -> DataFrame:
     """Project ``fields`` from a parsed log through a one-row generator.
 
     Filters on decoded columns are pushed down by the optimizer until they
     meet a generator; without this fence a filter on a decoded column would
     be rewritten in terms of ``from_json`` and parse every message again for
-    every use of the column.
+    every use of the column.  ``passthrough`` columns (derived from the key,
+    not the message) stay outside the fence, so filters on them still run
+    before any message is parsed.
     """
-    return parsed.select(*RECORD_ID, F.inline(F.array(F.struct(*fields))))
+    return parsed.select(*RECORD_ID, *passthrough, F.inline(F.array(F.struct(*fields))))
 
 
 def decode_ticks(
@@ -63,14 +65,15 @@ def decode_ticks(
     """
     doc = F.col("_doc")
     timez = D.epoch_millis(doc["timez"])
+    parsed = _parsed(log, measure).withColumn(series, D.normalized_key(F.col("key")))
     ticks = _fenced(
-        _parsed(log, measure),
+        parsed,
         [
-            D.normalized_key(F.col("key")).alias(series),
             F.when(D.is_object(F.col("_text"), doc), timez).alias("timez"),
             D.json_double(doc[measure]).alias(measure),
             F.col("timestamp").alias("arrived"),
         ],
+        passthrough=(series,),
     ).where(F.col("timez").isNotNull())
     ticks = ticks.select(
         *RECORD_ID, series, "timez", D.event_time(F.col("timez")).alias("event_time"), measure, "arrived"
