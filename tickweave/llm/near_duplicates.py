@@ -26,7 +26,7 @@ from tickweave.session import materialized
 
 TREES = 8
 FIRST_TREES = 2
-NODE_DOCS = 192  # compared exhaustively in one task
+NODE_DOCS = 768  # compared exhaustively in one task; larger nodes are cut into blocks, each of which repeats its documents
 BROADCAST_IDS = 4_000_000  # 32 MB of ids; more are joined by shuffling
 
 # Odd factors; each puts the shingles into an order of its own.
