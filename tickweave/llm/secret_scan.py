@@ -31,6 +31,7 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 CODES = len(ALPHABET) + 1  # 0 stands for any other character
+PRIOR = 10  # how many observed pairs the frequency of the second character alone weighs
 SPANS = "array<struct<start:int,order:int,kind:string,end:int,value:string>>"
 
 
@@ -67,8 +68,7 @@ def spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Colu
 def train(samples: DataFrame, value: str = "value", is_random: str = "is_random", most: int = 20_000) -> list[float]:
     """Log-likelihood ratio of each pair of neighbouring characters, as a table of ``CODES`` squared entries.
 
-    Uses at most ``most`` distinct samples of either label, drawn by hash. Pairs
-    not seen count as seen half a time. Rows without a value or label are left out.
+    Uses at most ``most`` distinct samples of either label, drawn by hash. Rows without a value or label are left out.
     """
     clean = samples.select(F.col(value).alias("value"), F.col(is_random).alias("is_random")).where(
         "length(value) > 1 AND is_random IS NOT NULL"
@@ -83,13 +83,21 @@ def train(samples: DataFrame, value: str = "value", is_random: str = "is_random"
     for r in counted.collect():
         if all(c in ALPHABET for c in r["pair"]):
             seen[r["is_random"]][r["pair"]] = r["count"]
-    table = [0.0] * CODES**2
-    for a in ALPHABET:
-        totals = {label: sum(n.get(a + b, 0) + 0.5 for b in ALPHABET) for label, n in seen.items()}
-        for b in ALPHABET:
-            odds = [math.log((seen[label].get(a + b, 0) + 0.5) / totals[label]) for label in (True, False)]
-            table[(ALPHABET.index(a) + 1) * CODES + ALPHABET.index(b) + 1] = odds[0] - odds[1]
-    return table
+    ratio = [[math.log(r) - math.log(o) for r, o in zip(*rows)] for rows in zip(_chances(seen[True]), _chances(seen[False]))]
+    # Characters outside the alphabet have code 0 and say nothing.
+    return [0.0] * CODES + [x for row in ratio for x in (0.0, *row)]
+
+
+def _chances(pairs: dict[str, int]) -> list[list[float]]:
+    """Probability of each character after each other one.
+
+    After a character that is rare in the samples, how common the next one is
+    anywhere decides.
+    """
+    alone = [sum(pairs.get(a + b, 0) for a in ALPHABET) + 0.5 for b in ALPHABET]
+    alone = [n / sum(alone) for n in alone]
+    rows = [[pairs.get(a + b, 0) for b in ALPHABET] for a in ALPHABET]
+    return [[(n + PRIOR * p) / (sum(row) + PRIOR) for n, p in zip(row, alone)] for row in rows]
 
 
 def randomness(value: Column, table: list[float]) -> Column:
