@@ -73,8 +73,7 @@ def test_replay_count_is_distinct_ids(spark, odd_dir):
     assert L.trade_log_replay(spark, odd_dir).count() == log.select(*ID).distinct().count()
 
 
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_archive_copies_detects_unequal_copies(spark, limit):
+def test_archive_copies_detects_unequal_copies(spark):
     from tickweave.operators import audit as A
 
     # Made-up archive rows: an exact copy, a copy that differs in value, and one that differs by a null key.
@@ -91,5 +90,25 @@ def test_archive_copies_detects_unequal_copies(spark, limit):
     df = df.withColumn("timestamp", F.lit("2024-01-01 00:00:00").cast("timestamp")).select(
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType"
     )
-    got = {r.offset: (r.copies, r.identical) for r in A.archive_copies(df, broadcast_id_limit=limit).collect()}
+    got = {r.offset: (r.copies, r.identical) for r in A.archive_copies(df).collect()}
     assert got == {1: (2, True), 2: (2, False), 3: (2, False)}
+
+
+def test_retry_is_found_behind_a_later_send(spark):
+    from tickweave.operators import audit as A
+
+    # Made-up sends of one message at 0, 4 and 3 s: the third is 3 s after the first, not after the second.
+    rows = [(None, b"v", "t", 0, offset, at) for offset, at in [(1, 0), (2, 4), (3, 3), (4, 60)]]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, at long")
+    df = df.withColumn("timestamp", F.timestamp_seconds("at"))
+    got = {r.offset: (r.original_offset, r.delay_ms) for r in A.repeated_sends(df.union(df)).collect()}
+    assert got == {2: (1, 4000), 3: (1, 3000)}
+
+
+def test_gaps_across_blocks(spark):
+    from tickweave.operators.sequence import runs_missing
+
+    values = [0, 1, 2, 5, 9, 10, 11, 40, 41]
+    df = spark.createDataFrame([(k, v) for k in ("a", None) for v in values], "k string, v long")
+    got = sorted((r.k or "", r.gap_start, r.gap_end, r.missing) for r in runs_missing(df, ["k"], "v", width=4).collect())
+    assert got == [(k, *g) for k in ("", "a") for g in [(3, 4, 2), (6, 8, 3), (12, 39, 28)]]

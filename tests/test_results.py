@@ -34,7 +34,7 @@ def test_matches_duckdb_sql(spark, name, job, sql, key, folder):
 @pytest.mark.parametrize("job", [c[1] for c in CASES], ids=[c[0] for c in CASES])
 def test_odd_copy_with_null_values_fails(spark, job):
     # The odd copy holds enriched records whose value is null: strict decoding rejects the whole job.
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="undecodable enriched record"):
         job(spark, data_dir("odd")).collect()
 
 
@@ -69,13 +69,16 @@ GOOD = '{"window_start_ws":"2026-03-02 09:00:10","avg_fx_rate":85.5,"avg_price":
         "[]",
         "",
         None,
+        "{'window_start_ws':'2026-03-02 09:00:10'}",
+        GOOD + "}",
+        GOOD + " junk }",
     ],
 )
 def test_chart_fails_on_any_bad_record(spark, tmp_path, bad):
     folder = str(tmp_path / "enriched")
     # The malformed record belongs to another symbol: it must still fail the job.
     _write_enriched(folder, [("BTCUSDT", GOOD), ("ETHUSDT", bad), ("BTCUSDT", GOOD)])
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="undecodable enriched record"):
         R.chart_latest_points(spark, folder).collect()
 
 

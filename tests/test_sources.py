@@ -18,9 +18,9 @@ def test_kafka_reader_options_list_every_partition():
     assert kafka_writer_options("b:9092", "mkt.enriched.v1") == {"kafka.bootstrap.servers": "b:9092", "topic": "mkt.enriched.v1"}
 
 
-def test_single_file_scan_is_widened(spark, tiny_dir):
-    df = S.read_log(spark, tiny_dir, S.TRADE_LOG)
-    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+def test_small_table_is_spread_on_request(spark, tiny_dir):
+    df = S.read_table(spark, tiny_dir, S.TRADE_LOG, tasks=6)
+    assert df.rdd.getNumPartitions() == 6
     assert df.count() == spark.read.parquet(S.table_path(tiny_dir, S.TRADE_LOG)).count()
 
 

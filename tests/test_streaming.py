@@ -113,8 +113,9 @@ def test_heartbeats_close_windows_without_inventing_rows(spark, tmp_path):
     write_step(fs, "f", "USDINR", "fx_rate", [(1000, 80)])
     trades = K.decode_ticks(log_stream(spark, ts), "price", "symbol", dedupe=False)
     rates = K.decode_ticks(log_stream(spark, fs), "fx_rate", "pair", dedupe=False)
-    tb = J.with_heartbeats(trades, rates, "price", "symbol").withWatermark("event_time", "5 seconds")
-    rb = J.with_heartbeats(rates, trades, "fx_rate", "pair").withWatermark("event_time", "5 seconds")
+    heard = [spark.read.parquet(p).withColumn("timestamp", F.expr(at)) for p, at in [(ts, "timestamp"), (fs, "timestamp - interval 1 minute")]]
+    tb = J.with_heartbeats(trades, rates, J.quiet_seconds(*heard), "price", "symbol").withWatermark("event_time", "5 seconds")
+    rb = J.with_heartbeats(rates, trades, J.quiet_seconds(*heard[::-1]), "fx_rate", "pair").withWatermark("event_time", "5 seconds")
     sink = BatchFolderSink(f"{work}/sink")
     q = J.start(J.as_result_messages(J.heartbeat_enrichment_stream_of(tb, rb)), sink, f"{work}/cp", available_now=False)
     try:
@@ -241,3 +242,78 @@ def test_chart_stream_equals_chart_query(spark, small_dir):
     assert sorted(replay.chart_latest_stream(spark, small_dir).collect()) == sorted(
         R.chart_latest_points(spark, small_dir).collect()
     )
+
+
+def test_only_a_silent_feed_is_quiet(spark):
+    def log(*seconds):
+        return spark.createDataFrame([(s,) for s in seconds], "s long").select(F.timestamp_seconds("s").alias("timestamp"))
+
+    quiet = J.quiet_seconds(log(1, 2, 3, 8), log(1, 2, 3, 4, 5, 6, 7, 8, 9, 10))
+    assert sorted(r.quiet for r in quiet.collect()) == [5, 6, 7, 10]
+
+
+def test_streams_read_one_file_and_part_files_alike(spark, tiny_dir, tmp_path):
+    from tickweave.streaming import replay
+
+    parts = str(tmp_path / "parts")
+    for table in ("trade_log", "fx_log", "enriched_log", "trade_frames"):
+        spark.read.parquet(f"{tiny_dir}/{table}.parquet").repartition(3).write.parquet(f"{parts}/{table}.parquet")
+    for job in (
+        replay.price_window_stream,
+        replay.fx_window_stream,
+        replay.trade_frame_ingest_stream,
+        replay.log_archive_stream,
+        replay.chart_latest_stream,
+        replay.symbol_enriched_stream,
+    ):
+        one, many = (job(spark, d) for d in (tiny_dir, parts))
+        assert one.count() == many.count() > 0, job.__name__
+
+
+def test_one_series_is_kept_in_state(spark, tmp_path):
+    src, work = str(tmp_path / "trades"), str(tmp_path / "work")
+    write_step(src, "t", "BTCUSDT", "price", [(1000, 10), (2000, 20)])
+    write_step(src, "t", "ETHUSDT", "price", [(1000 + k, 10) for k in range(50)])
+    trades = J.trade_tick_stream(log_stream(spark, src), name="BTCUSDT")
+    q = J.start(J.price_window_stream_of(trades), BatchFolderSink(f"{work}/sink"), f"{work}/cp", available_now=False)
+    try:
+        q.processAllAvailable()
+        state = [op["numRowsTotal"] for p in q.recentProgress for op in p["stateOperators"]]
+        assert state and max(state) == 2
+    finally:
+        q.stop()
+
+
+def test_print_sink_shows_every_window_without_the_package_on_executors(tmp_path):
+    import subprocess
+    import sys
+
+    # The package is loaded from a path that worker processes don't get.
+    script = """
+import sys, os
+sys.path.insert(0, sys.argv[1])
+from pyspark.sql import SparkSession
+s = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+from tickweave.streaming.sinks import BatchFolderSink
+BatchFolderSink(sys.argv[2], print_rows=True)(s.range(30).selectExpr("id", "repeat('x', 40) text"), 0)
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run(
+        [sys.executable, "-c", script, root, str(tmp_path / "sink")], cwd=tmp_path, env=env, capture_output=True, text=True, check=True
+    )
+    printed = out.stdout + out.stderr  # worker processes share the standard error of the JVM
+    assert all(f"{k} | {"x" * 40}" in printed for k in range(30))
+
+
+def test_live_jobs_publish_from_source_to_sink(spark, tiny_dir, tmp_path):
+    from tickweave.plans import frames
+    from tickweave.sources.logs import stream_pattern
+    from tickweave.streaming import live
+    from tickweave.streaming.sources import frame_stream
+
+    sink = BatchFolderSink(str(tmp_path / "topic"))
+    live.ingest_frames(frame_stream(spark, stream_pattern(tiny_dir, "trade_frames")), sink, str(tmp_path / "cp")).awaitTermination()
+    schema = frames.tick_messages(spark, tiny_dir).select("key", "value").schema
+    got = sorted((r.key or b"", r.value) for r in sink.read(spark, schema).select("key", "value").collect())
+    assert got == sorted((r.key or b"", r.value) for r in frames.tick_messages(spark, tiny_dir).collect())

@@ -121,3 +121,38 @@ def test_tables_match_duckdb_sql(spark, small_dir):
     ]:
         actual = job(spark, small_dir).toPandas()
         assert_same(actual, duck(small_dir, sql)[list(actual.columns)], key)
+
+
+def test_insert_leaves_existing_files_alone(spark, tmp_path):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from tickweave.operators import merge as M
+
+    table, rows = str(tmp_path / "t"), spark.range(6).select("id", (F.col("id") % 3).alias("part"))
+    M.insert_absent(spark, table, rows.where("id < 4"), ["id"], ["part"])
+    before = set(glob.glob(f"{table}/*/*.parquet"))
+    M.insert_absent(spark, table, rows.where("part = 1"), ["id"], ["part"])
+    after = set(glob.glob(f"{table}/*/*.parquet"))
+    assert before < after and all("part=1" in f for f in after - before)
+    assert sorted(r.id for r in M.read_rows(spark, table, rows.schema).collect()) == [0, 1, 2, 3, 4]
+    touched = spark.read.parquet(table).where(M.values_filter(rows.where("part = 1"), ["part"]))
+    plan = touched._jdf.queryExecution().toString()
+    assert "PartitionFilters: []" not in plan
+
+
+def test_backfill_does_not_depend_on_the_local_time_zone(spark, small_dir, tmp_path, monkeypatch):
+    import time
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        table = str(tmp_path / "zoned")
+        for _ in range(2):
+            TB.backfill_range(spark, small_dir, table, "2026-03-02 09:00:00", dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc))
+        rows = TB.read_backfill_table(spark, table)
+        assert rows.count() == rows.select("symbol", "window_start_ws").distinct().count() > 0
+    finally:
+        monkeypatch.undo()
+        time.tzset()

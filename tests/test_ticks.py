@@ -121,3 +121,26 @@ def test_decoding_rules(spark, tmp_path):
             assert i not in dropped, (i, CASES[i])
             assert (ticks[i].timez, ticks[i].price) == want, (i, CASES[i])
             assert ticks[i].symbol == "BTCUSDT"
+
+
+def test_only_whole_json_objects_decode(spark):
+    from pyspark.sql import functions as F
+
+    from tickweave.functions import decode as D
+    from tickweave.functions import frames as FR
+
+    good = ['{"timez":1}', ' {"timez":1}\n', '{"timez":2,"timez":1}', '{"timez":1,"a":[{"b":"}"}]}']
+    bad = ["{'timez':1}", '{"timez":1}}', '{"timez":1} junk }', '{"timez":1},{"timez":1}', '{"timez":1}],[{"a":1}', "[1,2] junk", ""]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    rows = df.select("t", D.json_fields(F.col("t"), ["timez"])["timez"].alias("time"), FR.parse(F.col("t")).isNotNull().alias("frame"))
+    got = {r.t: (r.time, r.frame) for r in rows.collect()}
+    assert got == {t: ("1", True) for t in good} | {t: (None, False) for t in bad}
+
+
+def test_keys_lose_all_white_space_around_them(spark):
+    from pyspark.sql import functions as F
+
+    from tickweave.functions import decode as D
+
+    df = spark.createDataFrame([("\tbtc usdt \r\n",), (None,)], "k string")
+    assert [r[0] for r in df.select(D.normalized_key(F.col("k"))).collect()] == ["BTC USDT", None]

@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+END = "_end"
+JSON_SPACE = " \t\n\r\x0b\x0c"
 
 # Epoch milliseconds of 0001-01-01T00:00:00.000Z and 9999-12-31T23:59:59.999Z:
 # the range of instants a tick time may take.
@@ -42,9 +44,6 @@ MAX_EPOCH_MS = 253402300799999
 TIME_DIGITS = r"^[+-]?[0-9]+$"
 # A number in JSON syntax (RFC 8259 section 6).
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-# JSON text of an object ends with its closing brace, then white space only.
-OBJECT_END = r"\}[ \t\r\n]*$"
-
 # Reasons a tick record is dropped, in the order they are checked.
 NOT_OBJECT = "not_object"
 NO_TIME = "no_time"
@@ -58,21 +57,27 @@ def text_of(value: Column) -> Column:
     return value.cast("string")
 
 
+def closed(text: Column) -> Column:
+    """``text`` as the first of two array elements.
+
+    A JSON reader stops after the first complete value and ignores what follows.
+    Only if the text is exactly one value does the second element come out.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END}":1}}]'))
+
+
 def json_fields(text: Column, fields: list[str]) -> Column:
     """Parse ``text`` as a JSON object, returning the raw text of ``fields``.
 
-    The struct also carries ``_corrupt_record``, set when the text is not
-    JSON or not an object.
+    Null if the text is not JSON, not an object or more than one value.
     """
-    schema = T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())]
-    )
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in (*fields, END)]))
+    return single(F.from_json(closed(text), schema, {"allowSingleQuotes": "false"}))
 
 
-def is_object(text: Column, doc: Column) -> Column:
-    """True when ``doc`` (from :func:`json_fields`) came from a JSON object."""
-    return doc.isNotNull() & doc[CORRUPT].isNull() & text.rlike(OBJECT_END)
+def single(parsed: Column) -> Column:
+    """The value whose closed form was parsed, or null if there was not exactly one."""
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[END] == "1"), F.get(parsed, F.lit(0)))
 
 
 def epoch_millis(raw: Column) -> Column:
@@ -87,11 +92,11 @@ def json_double(raw: Column) -> Column:
     return F.when(F.abs(x) < F.lit(INF), x)
 
 
-def drop_reason(text: Column, doc: Column, time_field: str = "timez") -> Column:
+def drop_reason(doc: Column, time_field: str = "timez") -> Column:
     """Why lenient decoding drops a record, or null when it keeps it."""
     raw = doc[time_field]
     return (
-        F.when(~F.coalesce(is_object(text, doc), F.lit(False)), F.lit(NOT_OBJECT))
+        F.when(doc.isNull(), F.lit(NOT_OBJECT))
         .when(raw.isNull(), F.lit(NO_TIME))
         .when(epoch_millis(raw).isNull(), F.lit(BAD_TIME))
     )
@@ -99,7 +104,7 @@ def drop_reason(text: Column, doc: Column, time_field: str = "timez") -> Column:
 
 def normalized_key(key: Column) -> Column:
     """A series key (symbol or currency pair): UTF-8, trimmed, upper-cased."""
-    return F.upper(F.trim(key.cast("string")))
+    return F.upper(F.btrim(key.cast("string"), F.lit(JSON_SPACE)))
 
 
 def event_time(timez: Column) -> Column:
@@ -141,7 +146,7 @@ def result_error(value: Column, doc: Column) -> Column:
         ~raw_time.rlike(RESULT_TIME_TEXT) | F.try_to_timestamp(raw_time, F.lit(RESULT_TIME_FORMAT)).isNull()
     )
     return (
-        F.when(doc.isNull() | doc[CORRUPT].isNotNull() | ~text.rlike(OBJECT_END), F.lit("not a JSON object of numbers"))
+        F.when(doc.isNull() | doc[CORRUPT].isNotNull() | json_fields(text, []).isNull(), F.lit("not a JSON object of numbers"))
         .when(bad_time, F.lit("window_start_ws is not 'yyyy-MM-dd HH:mm:ss'"))
     )
 

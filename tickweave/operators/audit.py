@@ -7,11 +7,11 @@ committed_offset, committed_at, metadata``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave import session
-from tickweave.operators.sequence import runs_missing
+from tickweave.operators.sequence import earlier_equal, runs_missing
 from tickweave.sources.logs import LOG_COLUMNS, RECORD_ID
 
 PARTITION = ["topic", "partition"]
@@ -48,10 +48,7 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     return runs.select(*PARTITION, "gap_start", "gap_end", F.col("missing").alias("size"))
 
 
-BROADCAST_ID_LIMIT = 5_000_000
-
-
-def archive_copies(log: DataFrame, broadcast_id_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
+def archive_copies(log: DataFrame) -> DataFrame:
     """Records held by more than one archived row.
 
     Returns ``topic, partition, offset, copies, identical``; ``identical`` is
@@ -60,9 +57,7 @@ def archive_copies(log: DataFrame, broadcast_id_limit: int = BROADCAST_ID_LIMIT)
     Only ids and row fingerprints (two independent hashes of all columns) are
     shuffled to count copies.  Copies with different fingerprints certainly
     differ.  Records whose copies share one fingerprint are confirmed on
-    their full rows: those rows are fetched with a semi-join on the (small)
-    set of repeated ids, broadcast when the set is at most
-    ``broadcast_id_limit`` ids and shuffled otherwise.
+    their full rows, which a semi-join on the repeated ids fetches.
     """
     fp = log.select(
         *RECORD_ID, F.xxhash64(*LOG_COLUMNS).alias("_h1"), F.hash(*LOG_COLUMNS).alias("_h2")
@@ -73,8 +68,7 @@ def archive_copies(log: DataFrame, broadcast_id_limit: int = BROADCAST_ID_LIMIT)
     ).where(F.col("copies") > 1)
     repeated = session.materialized(repeated)
     to_confirm = repeated.where(F.col("_prints") == 1).select(*RECORD_ID)
-    side = F.broadcast(to_confirm) if to_confirm.count() <= broadcast_id_limit else to_confirm
-    rows = log.join(side, on=RECORD_ID, how="left_semi")
+    rows = log.join(to_confirm, on=RECORD_ID, how="left_semi")
     variants = rows.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).groupBy(*RECORD_ID).agg(
         F.count(F.lit(1)).alias("_variants")
     )
@@ -90,43 +84,19 @@ def repeated_sends(
     """Records whose exact key and value bytes were sent earlier in the partition.
 
     ``records`` are log records (archive copies allowed).  A record is a
-    repeat when the greatest lower offset of its partition holding identical
-    key and value bytes (null keys equal) has a timestamp at most
-    ``within_ms`` before its own.  Returns ``topic, partition, offset,
+    repeat when a lower offset of its partition holds identical key and value
+    bytes (null keys equal) with a timestamp at most ``within_ms`` before its
+    own; the greatest such offset is its original.  Returns ``topic, partition, offset,
     original_offset, delay_ms``.
-
-    Offsets increase with arrival in a partition, so the greatest lower
-    offset with the same bytes is also the latest earlier send, and only it
-    can be within the delay.  Arrivals are cut into buckets of ``within_ms``;
-    an original within the delay lies in the record's bucket or the one
-    before, so each record is also offered to the next bucket as a possible
-    original.  One shuffle on (bytes, bucket) then finds every predecessor
-    with a window ``lag``; a window partition holds only sends of one
-    message within two buckets, however often the message repeats overall.
     """
-    group = [*PARTITION, "key", "value"]
     ms = F.floor(F.unix_micros("timestamp") / 1000).cast("long")
-    base = records.select(*group, "offset", ms.alias("_ms")).withColumn(
-        "_bucket", F.floor(F.col("_ms") / within_ms).cast("long")
-    )
-    offered = base.select(*group, "offset", "_ms", F.explode(F.array(
-        F.struct(F.col("_bucket").alias("b"), F.lit(True).alias("own")),
-        F.struct((F.col("_bucket") + 1).alias("b"), F.lit(False).alias("own")),
-    )).alias("_at"))
-    offered = offered.select(*group, "offset", "_ms", F.col("_at.b").alias("_b"), F.col("_at.own").alias("_own"))
-    cols = [*group, "_b", "offset", "_ms", "_own"]
-    # Archive copies collapse here, inside the one shuffle.
-    rows = offered.repartition(*group, "_b").select(*cols).distinct()
-    w = Window.partitionBy(*group, "_b").orderBy("offset")
-    rows = rows.select(
-        *PARTITION, "offset", "_ms", "_own",
-        F.lag("offset").over(w).alias("original_offset"),
-        F.lag("_ms").over(w).alias("_orig_ms"),
+    sends = records.select(*PARTITION, "key", "value", "offset", ms.alias("_ms"))
+    found = earlier_equal(sends, [*PARTITION, "key", "value"], ["offset"], "_ms", within_ms)
+    return found.select(
+        *RECORD_ID,
+        F.col("_earlier.offset").alias("original_offset"),
+        (F.col("_ms") - F.col("_earlier._ms")).alias("delay_ms"),
     )
-    found = rows.where(F.col("_own") & F.col("original_offset").isNotNull())
-    delay = F.col("_ms") - F.col("_orig_ms")
-    out = found.select(*RECORD_ID, "original_offset", delay.alias("delay_ms"))
-    return out.where(F.col("delay_ms").between(0, within_ms))
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ A table is a Parquet folder partitioned by one or more columns derived from
 the row (an event date and hour, a window date).  A merge touches only the
 partitions its batch falls into:
 
-1. read the current rows of the touched partitions (partition pruning via a
-   semi-join on the batch's partition values);
+1. read the current rows of the touched partitions, found by constants on the
+   partition columns;
 2. compute their new content with DataFrame operations;
 3. ``checkpoint()`` that content into the session's checkpoint directory,
    which cuts the lineage back to the table so it can be overwritten;
@@ -14,7 +14,7 @@ partitions its batch falls into:
 Tables whose merges can empty a partition (range replacement) give every
 touched partition one placeholder row (``_live`` false), so a partition left
 without live rows is still replaced; their readers keep live rows only.
-Insert-only tables never empty a partition and hold exactly their rows.
+Insert-only tables get new files with the rows whose keys are absent.
 Nothing is ever deleted by path.
 
 A crash during step 4 leaves some partitions replaced and others not; merges
@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,27 @@ def read_rows(spark: SparkSession, path: str, schema: T.StructType, placeholders
     return df.where(F.col(LIVE)).drop(LIVE)
 
 
+def values_filter(values: DataFrame, cols: Sequence[str]) -> Column:
+    """A condition on partition columns, as constants, that every row of ``values`` meets.
+
+    Constants let a scan skip the other partitions, which a join does not. There
+    is one row per partition that a batch touches.
+    """
+    rows = values.select(*cols).distinct().collect()
+    out = F.lit(bool(rows))
+    for c in cols:
+        known = sorted({r[c] for r in rows if r[c] is not None})
+        condition = F.col(c).isin(known) if known else F.lit(False)
+        out &= (condition | F.col(c).isNull()) if any(r[c] is None for r in rows) else condition
+    return out
+
+
+def write_partitions(rows: DataFrame, path: str, partition_cols: Sequence[str], mode: str) -> None:
+    """Write rows by partition, in few files each; a large partition is shared by several tasks."""
+    rows = rows.hint("rebalance", *(F.col(c) for c in partition_cols))
+    rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+
+
 def semi_join_null_safe(rows: DataFrame, values: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows whose ``cols`` equal a row of ``values``, nulls matching nulls."""
     v = values.select(*[F.col(c).alias(f"_v_{c}") for c in cols])
@@ -80,7 +101,8 @@ def replace_partitions(
     """
     touched = touched.select(*partition_cols).distinct()
     exists = path_exists(spark, path)
-    current = semi_join_null_safe(read_rows(spark, path, schema, placeholders), touched, partition_cols)
+    current = read_rows(spark, path, schema, placeholders).where(values_filter(touched, partition_cols))
+    current = semi_join_null_safe(current, touched, partition_cols)
     content = rebuild(current).select(*schema.fieldNames())
     if placeholders:
         marks = touched.select(
@@ -88,17 +110,10 @@ def replace_partitions(
             F.lit(False).alias(LIVE),
         )
         content = content.withColumn(LIVE, F.lit(True)).unionByName(marks)
-    # No repartitioning by partition value: a hot partition is written by
-    # many tasks (several files) rather than by one.  Cutting the lineage is
-    # only needed when the new content was computed from the table itself.
+    # Cutting the lineage is only needed when the new content was computed from the table itself.
     if exists:
         content = content.checkpoint(eager=True)
-    (
-        content.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    write_partitions(content, path, partition_cols, "overwrite")
 
 
 def insert_absent(
@@ -111,18 +126,15 @@ def insert_absent(
     """Add batch rows whose key is not in the table; existing keys are left unchanged.
 
     A key's partition must follow from its row (so a key lives in one
-    partition).  Re-running a batch adds nothing.
+    partition).  Existing files stay as they are; re-running a batch adds nothing.
     """
-    schema = batch.schema
-    # The batch feeds both the list of touched partitions and their new
-    # content: compute it (decoding included) once.
-    batch = materialized(batch.dropDuplicates(list(key_cols)))
-
-    def rebuild(current: DataFrame) -> DataFrame:
-        fresh = batch.join(current.select(*key_cols), on=list(key_cols), how="left_anti")
-        return current.unionByName(fresh)
-
-    replace_partitions(spark, path, schema, partition_cols, batch, rebuild)
+    batch = batch.dropDuplicates(list(key_cols))
+    if path_exists(spark, path):
+        # The batch feeds both the list of touched partitions and the new rows: compute it once.
+        schema, batch = batch.schema, materialized(batch)
+        present = read_rows(spark, path, schema).where(values_filter(batch, partition_cols)).select(*key_cols)
+        batch = batch.join(present, on=list(key_cols), how="left_anti")
+    write_partitions(batch, path, partition_cols, "append")
 
 
 def replace_range(
@@ -130,8 +142,8 @@ def replace_range(
     path: str,
     rows: DataFrame,
     range_col: str,
-    lo,
-    hi,
+    lo: Column,
+    hi: Column,
     partition_cols: Sequence[str],
     partition_filter=None,
 ) -> None:
@@ -144,7 +156,7 @@ def replace_range(
     """
     schema = rows.schema
     rows = materialized(rows)
-    in_range = (F.col(range_col) >= F.lit(lo)) & (F.col(range_col) < F.lit(hi))
+    in_range = (F.col(range_col) >= lo) & (F.col(range_col) < hi)
     old = read_rows(spark, path, schema, placeholders=True)
     if partition_filter is not None:
         old = old.where(partition_filter)

@@ -69,7 +69,7 @@ def decode_ticks(
     ticks = _fenced(
         parsed,
         [
-            F.when(D.is_object(F.col("_text"), doc), timez).alias("timez"),
+            timez.alias("timez"),
             D.json_double(doc[measure]).alias(measure),
             F.col("timestamp").alias("arrived"),
         ],
@@ -85,7 +85,7 @@ def decode_ticks(
 
 def quarantine(log: DataFrame, measure: str = TRADE_MEASURE) -> DataFrame:
     """The records lenient decoding drops, each with the reason it is dropped."""
-    reason = D.drop_reason(F.col("_text"), F.col("_doc"))
+    reason = D.drop_reason(F.col("_doc"))
     dropped = _fenced(
         _parsed(log, measure),
         [F.col("timestamp").alias("arrived"), reason.alias("reason"), F.col("_text").alias("value")],
@@ -103,7 +103,7 @@ def fx_ticks(log: DataFrame, dedupe: bool = True, columns: list[str] | None = No
 
 def of_series(ticks: DataFrame, series: str, name: str) -> DataFrame:
     """Ticks of one series; the name is matched trimmed and case-insensitively."""
-    return ticks.where(F.col(series) == F.upper(F.trim(F.lit(name))))
+    return ticks.where(F.col(series) == D.normalized_key(F.lit(name)))
 
 
 def kept_records(log: DataFrame, measure: str = TRADE_MEASURE, dedupe: bool = True) -> DataFrame:
@@ -118,7 +118,7 @@ def kept_records(log: DataFrame, measure: str = TRADE_MEASURE, dedupe: bool = Tr
             )
         ),
     )
-    kept = fenced.where(D.drop_reason(D.text_of(F.col("value")), F.col("_doc")).isNull()).select(*LOG_COLUMNS)
+    kept = fenced.where(D.drop_reason(F.col("_doc")).isNull()).select(*LOG_COLUMNS)
     return distinct_records(kept) if dedupe else kept
 
 
@@ -134,7 +134,7 @@ def record_health(log: DataFrame, measure: str = TRADE_MEASURE) -> DataFrame:
         [
             F.col("timestamp"),
             F.col("key").isNull().alias("null_key"),
-            D.drop_reason(F.col("_text"), doc).isNull().alias("decoded"),
+            D.drop_reason(doc).isNull().alias("decoded"),
             D.json_double(doc[measure]).isNull().alias("_measure_missing"),
         ],
     )

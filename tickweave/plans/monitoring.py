@@ -21,8 +21,8 @@ TOP_SYMBOLS = 10
 SILENCE_SECONDS = 30
 
 
-def _trades(spark, base_dir):
-    return K.trade_ticks(read_log(spark, base_dir, TRADE_LOG))
+def _trades(spark, base_dir, *columns):
+    return K.trade_ticks(read_log(spark, base_dir, TRADE_LOG), columns=list(columns) or None)
 
 
 def _rates(spark, base_dir):
@@ -137,7 +137,7 @@ def arrival_delay_percentiles(spark: SparkSession, base_dir: str, accuracy: int
 def approx_distinct_symbols_per_minute(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per event minute: exact tick count and a HyperLogLog++ count of symbols."""
     session.prepare(spark)
-    t = _trades(spark, base_dir).where(F.col("symbol").isNotNull())
+    t = _trades(spark, base_dir, "symbol", "event_time").where(F.col("symbol").isNotNull())
     return t.groupBy(_minute("event_time").alias("minute_start")).agg(
         F.count(F.lit(1)).alias("ticks"),
         F.approx_count_distinct("symbol", rsd).cast("double").alias("symbols"),
@@ -147,7 +147,7 @@ def approx_distinct_symbols_per_minute(spark: SparkSession, base_dir: str, rsd:
 def approx_price_median(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median price per symbol and event minute."""
     session.prepare(spark)
-    t = _trades(spark, base_dir).where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
+    t = _trades(spark, base_dir, "symbol", "event_time", "price").where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
     return t.groupBy("symbol", _minute("event_time").alias("minute_start")).agg(
         F.count(F.lit(1)).alias("ticks"),
         F.percentile_approx("price", 0.5, accuracy).alias("median_price"),
@@ -157,7 +157,7 @@ def approx_price_median(spark: SparkSession, base_dir: str, accuracy: int = 1000
 def symbol_activity_ranking(spark: SparkSession, base_dir: str, top: int = TOP_SYMBOLS) -> DataFrame:
     """The most traded symbols of each event hour by tick count."""
     session.prepare(spark)
-    t = _trades(spark, base_dir).where(F.col("symbol").isNotNull())
+    t = _trades(spark, base_dir, "symbol", "event_time").where(F.col("symbol").isNotNull())
     counts = t.groupBy(_hour("event_time").alias("hour_start"), "symbol").agg(F.count(F.lit(1)).alias("ticks"))
     w = Window.partitionBy("hour_start").orderBy(F.col("ticks").desc(), F.col("symbol").cast("binary").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
@@ -167,7 +167,7 @@ def symbol_activity_ranking(spark: SparkSession, base_dir: str, top: int = TOP_S
 def symbol_hourly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per symbol and event hour: ticks, priced ticks, mean price, first and last trade."""
     session.prepare(spark)
-    t = _trades(spark, base_dir).where(F.col("symbol").isNotNull())
+    t = _trades(spark, base_dir, "symbol", "event_time", "price").where(F.col("symbol").isNotNull())
     return t.groupBy("symbol", _hour("event_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("ticks"),
         F.count("price").alias("priced"),

@@ -125,7 +125,7 @@ def enriched_reconciliation(spark: SparkSession, base_dir: str, pair: str = enri
 ENRICHED_CTE = """
 enriched_rec AS (SELECT DISTINCT * FROM enriched_log),
 enriched_txt AS (
-  SELECT topic, "partition", "offset", "timestamp" AS arrived, upper(trim(decode(key))) AS symbol,
+  SELECT topic, "partition", "offset", "timestamp" AS arrived, upper(trim(decode(key), ' \t\n\r')) AS symbol,
          CASE WHEN value IS NULL OR json_type(decode(value)) <> 'OBJECT'
               THEN error('undecodable enriched record') ELSE decode(value) END AS txt
   FROM enriched_rec

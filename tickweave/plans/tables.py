@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,10 +131,23 @@ def enriched_upsert(spark: SparkSession, base_dir: str, root: str | None = None)
 BACKFILL_COLUMNS = ["symbol", "window_start_ws", "avg_fx_rate", "avg_price", "result"]
 
 
-def converted_in_range(trade_ticks: DataFrame, fx_ticks: DataFrame, lo: dt.datetime, hi: dt.datetime, pair: str) -> DataFrame:
-    """symbol_enriched_prices over the ticks whose event time lies in [lo, hi)."""
+def wall_clock(bound: dt.datetime | str) -> Column:
+    """A bound as UTC wall-clock time.
+
+    Passed on as text, so that no time zone of the process that starts the job
+    comes into it. A time without a zone is UTC.
+    """
+    if isinstance(bound, dt.datetime):
+        bound = (bound.astimezone(dt.timezone.utc) if bound.tzinfo else bound).strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(bound).cast("timestamp_ntz")
+
+
+def converted_in_range(trade_ticks: DataFrame, fx_ticks: DataFrame, lo: Column, hi: Column, pair: str) -> DataFrame:
+    """symbol_enriched_prices over the ticks whose event time lies in [lo, hi), in UTC wall-clock time."""
+
     def in_range(df):
-        return df.where((F.col("event_time") >= F.lit(lo)) & (F.col("event_time") < F.lit(hi)))
+        at = F.col("event_time").cast("timestamp_ntz")
+        return df.where((at >= lo) & (at < hi))
 
     trades = in_range(trade_ticks).where(F.col("symbol").isNotNull())
     rates = K.of_series(in_range(fx_ticks), K.FX_SERIES, pair)
@@ -143,19 +156,19 @@ def converted_in_range(trade_ticks: DataFrame, fx_ticks: DataFrame, lo: dt.datet
 
 
 def backfill_range(
-    spark: SparkSession, base_dir: str, table: str, lo: dt.datetime, hi: dt.datetime, pair: str = enrichment.PAIR
+    spark: SparkSession, base_dir: str, table: str, lo: dt.datetime | str, hi: dt.datetime | str, pair: str = enrichment.PAIR
 ) -> None:
     """Recompute converted prices for event times in [lo, hi) and replace that range.
 
-    ``lo`` and ``hi`` are UTC instants on window boundaries; rows of the table
+    ``lo`` and ``hi`` are instants on window boundaries (text: UTC wall-clock time); rows of the table
     outside the range are untouched and a repeated run changes nothing.
     """
     trades = K.trade_ticks(read_log(spark, base_dir, TRADE_LOG))
     rates = K.fx_ticks(read_log(spark, base_dir, FX_LOG))
+    lo, hi = wall_clock(lo), wall_clock(hi)
     rows = _with_window_date(converted_in_range(trades, rates, lo, hi, pair))
-    lo_wall, hi_wall = lo.replace(tzinfo=None), hi.replace(tzinfo=None)
-    date_filter = F.col("window_date").between(F.lit(lo_wall.date()), F.lit(hi_wall.date()))
-    M.replace_range(spark, table, rows, "window_start_ws", lo_wall, hi_wall, ENRICHED_PARTITIONS, date_filter)
+    dates = F.col("window_date").between(lo.cast("date"), hi.cast("date"))
+    M.replace_range(spark, table, rows, "window_start_ws", lo, hi, ENRICHED_PARTITIONS, dates)
 
 
 def read_backfill_table(spark: SparkSession, table: str) -> DataFrame:
@@ -184,14 +197,10 @@ def enriched_backfill_merge(
     session.prepare(spark)
     table = table or session.new_work_dir(spark, "enriched_backfill")
     trades = K.trade_ticks(read_log(spark, base_dir, TRADE_LOG), columns=["event_time"])
-    span = trades.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
+    day = F.to_date("event_time")
+    span = trades.agg(F.min(day).cast("string").alias("lo"), F.date_add(F.max(day), 1).cast("string").alias("hi")).first()
     if span.lo is not None:
-        utc = dt.timezone.utc
-        first = span.lo.astimezone(utc) if span.lo.tzinfo else span.lo.replace(tzinfo=utc)
-        last = span.hi.astimezone(utc) if span.hi.tzinfo else span.hi.replace(tzinfo=utc)
-        lo = dt.datetime(first.year, first.month, first.day, tzinfo=utc)
-        hi = dt.datetime(last.year, last.month, last.day, tzinfo=utc) + dt.timedelta(days=1)
-        backfill_range(spark, base_dir, table, lo, hi, pair)
+        backfill_range(spark, base_dir, table, span.lo, span.hi, pair)
     return read_backfill_table(spark, table)
 
 

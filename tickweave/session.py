@@ -23,6 +23,8 @@ UTC = "UTC"
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session settings every job depends on."""
     spark.conf.set("spark.sql.session.timeZone", UTC)
+    # A feed message that names a field twice is still JSON.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

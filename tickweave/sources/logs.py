@@ -49,26 +49,19 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def widened(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    An archive of many files already scans in parallel and is returned
-    unchanged.  A table of one unsplittable file (one Parquet row group)
-    would otherwise decode on a single core; it is small by construction,
-    so the round-robin shuffle that spreads it is cheap.  Filters and column
-    pruning still reach the scan below the repartition.
+def stream_pattern(base_dir: str, name: str) -> str:
+    """Path pattern of table ``name`` for file streams.
+
+    A file stream takes a folder or a pattern, not a single file; as a pattern,
+    a table that is one file and one that is a folder of part files read alike.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        planned = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) keep the scan as planned.
-        return df
-    return df.repartition(cores) if planned < cores else df
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return widened(spark.read.parquet(table_path(base_dir, name)))
+def read_table(spark: SparkSession, base_dir: str, name: str, tasks: int | None = None) -> DataFrame:
+    """A table as stored; ``tasks`` spreads a small table of few files over that many tasks."""
+    table = spark.read.parquet(table_path(base_dir, name))
+    return table.repartition(tasks) if tasks else table
 
 
 def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
