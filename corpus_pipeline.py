@@ -44,7 +44,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     token_files.write_tokens(docs, folder, tokenizer)
     ids = F.col("ids")
     return token_files.read_tokens(spark, folder).select(
-        "doc_id", "start", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), token_files.crc32(ids).alias("ids_crc32")
+        "doc_id", "start", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), F.crc32(ids).alias("ids_crc32")
     )
 
 

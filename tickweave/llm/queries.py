@@ -83,7 +83,7 @@ def token_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
     token_files.write_tokens(_table(spark, base_dir, "documents"), folder, tokenizer)
     ids = F.col("ids")
     return token_files.read_tokens(spark, folder).select(
-        "doc_id", "start", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), token_files.crc32(ids).alias("ids_crc32")
+        "doc_id", "start", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), F.crc32(ids).alias("ids_crc32")
     )
 
 

@@ -11,8 +11,8 @@ lost task leaves no partial file. They follow ascending document ids.
 
 from __future__ import annotations
 
-import zlib
 from array import array
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from tickweave.llm.words import utf8
@@ -59,7 +58,7 @@ class WordIds(dict):
     of its own, and a word of ASCII letters is one piece for the model.
     """
 
-    def __init__(self, tokenizer: Tokenizer, kind: str, most: int = 500_000):
+    def __init__(self, tokenizer: Tokenizer, kind: str, most: int = 400_000):
         super().__init__()
         self.tokenizer, self.code, self.most = tokenizer, np.dtype(kind).char, most
 
@@ -81,19 +80,22 @@ class WordIds(dict):
         return array(self.code, ids).tobytes()
 
 
+@cache
+def word_ids(tokenizer_file: str, kind: str) -> WordIds:
+    """The word ids of this process; tasks that it runs one after another share them."""
+    return WordIds(Tokenizer.from_file(tokenizer_file), kind)
+
+
 def _id_type(tokenizer_file: str) -> str:
     return "<u2" if Tokenizer.from_file(tokenizer_file).get_vocab_size() <= 1 << 16 else "<u4"
 
 
 def encoder(tokenizer_file: str, end_id: int, kind: str):
     """A column function from text to packed ids, closed by ``end_id``."""
-    known: list[WordIds] = []
 
     @arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        if not known:
-            known.append(WordIds(Tokenizer.from_file(tokenizer_file), kind))
-        ids, end = known[0].__getitem__, np.array([end_id], kind).tobytes()
+        ids, end = word_ids(tokenizer_file, kind).__getitem__, np.array([end_id], kind).tobytes()
         return pa.array([b"".join([*map(ids, (t or b"").split()), end]) for t in utf8(texts)], pa.binary())
 
     return encode
@@ -204,9 +206,3 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     key = blocks.schema["doc_ids"].dataType.elementType.simpleString()
     placed = blocks.join(F.broadcast(offsets), F.col("part") == F.col("at"))
     return placed.mapInArrow(decode, f"doc_id {key}, start long, ids binary")
-
-
-@arrow_udf(LongType())
-def crc32(ids: pa.Array) -> pa.Array:
-    """Unsigned CRC-32 of a binary column."""
-    return pa.array([zlib.crc32(x) for x in ids.to_pylist()], pa.int64())
