@@ -158,12 +158,15 @@ def _nodes(members: DataFrame, thorough: bool) -> DataFrame:
     return single.union(large.select("node", F.explode(met).alias("block"), "id"))
 
 
+def _few(ids: DataFrame) -> DataFrame:
+    """Ids to join with, sent to all tasks if there are few, so that sets or texts stay where they are."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int, thorough: bool) -> DataFrame:
     """Links between the documents of all nodes, found on their whole sets."""
     nodes = materialized(_nodes(members, thorough))
-    ids = nodes.select("id").distinct()
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    chosen = sets.join(wanted, "id", "left_semi")
+    chosen = sets.join(_few(nodes.select("id").distinct()), "id", "left_semi")
     key = sets.schema["id"].dataType.simpleString()
     met = nodes.join(chosen, "id").groupBy("node", "block")
     return materialized(met.applyInArrow(_compare(percent), f"a {key}, b {key}"))
@@ -225,7 +228,7 @@ def without_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", **opti
     judged = near_duplicates(documents, doc_id=doc_id, **options).where("doc_id IS NOT NULL")
     judged = materialized(judged.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows")))
     rows = documents.select(F.struct("*").alias("row"), F.col(doc_id).alias("key"))
-    dropped = judged.where("NOT kept")
+    dropped = _few(judged.where("NOT kept").select("doc_id"))
     rows = rows.join(dropped, rows["key"] == dropped["doc_id"], "left_anti")
     if not judged.where("rows > 1").isEmpty():
         keyed = rows.where("key IS NOT NULL").groupBy("key").agg(F.first("row").alias("row"))
