@@ -16,6 +16,7 @@ CASES = [
     ("enriched_prices", E.enriched_prices, E.ENRICHED_PRICES_SQL, ["window_start_ws"]),
     ("window_join", E.window_join, E.WINDOW_JOIN_SQL, ["window_start"]),
     ("unmatched_windows", E.unmatched_windows, E.UNMATCHED_WINDOWS_SQL, ["window_start"]),
+    ("converted_trades", E.converted_trades, E.CONVERTED_TRADES_SQL, ["topic", "partition", "offset"]),
     ("symbol_price_windows", E.symbol_price_windows, E.SYMBOL_PRICE_WINDOWS_SQL, ["symbol", "window_start"]),
     ("symbol_minute_windows", E.symbol_minute_windows, E.SYMBOL_MINUTE_WINDOWS_SQL, ["symbol", "window_start"]),
     ("pair_fx_windows", E.pair_fx_windows, E.PAIR_FX_WINDOWS_SQL, ["pair", "window_start"]),
@@ -57,3 +58,17 @@ def test_minute_counts_are_sums_of_five_second_counts(spark, small_dir):
     ).agg(F.sum("count").alias("count"))
     minute = E.symbol_minute_windows(spark, small_dir).select("symbol", "window_start", "count")
     assert sorted(five.collect()) == sorted(minute.collect())
+
+
+@pytest.mark.parametrize("width", [1, 7, 1 << 20])
+def test_latest_rates_match_brute_force(spark, width):
+    from tickweave.operators import join as J
+
+    # Made-up times before, between, at and long after the rates.
+    rates = [(-5, 1.0), (3, 2.0), (4, 3.0), (40, 0.5)]
+    times = [-9, -5, -1, 3, 3, 5, 39, 40, 9000]
+    got = J.latest_rates(
+        spark.createDataFrame([(t,) for t in times], "timez long"), spark.createDataFrame(rates, "timez long, fx_rate double"), width
+    )
+    expected = {t: max((r for r in rates if r[0] <= t), default=(None, None)) for t in {*times, *(r[0] for r in rates)}}
+    assert {r.timez: (r.rate_timez, r.fx_rate) for r in got.collect()} == expected

@@ -20,6 +20,7 @@ CASES = [
     ("partition_offset_ranges", L.partition_offset_ranges, L.PARTITION_OFFSET_RANGES_SQL, ["topic", "partition"]),
     ("offset_gaps", L.offset_gaps, L.OFFSET_GAPS_SQL, ["topic", "partition", "gap_start"]),
     ("archive_duplicate_rows", L.archive_duplicate_rows, L.ARCHIVE_DUPLICATE_ROWS_SQL, ID),
+    ("topic_refill", L.topic_refill, L.TOPIC_REFILL_SQL, ID),
     ("producer_retry_duplicates", L.producer_retry_duplicates, L.PRODUCER_RETRY_DUPLICATES_SQL, ID),
 ]
 
@@ -112,3 +113,23 @@ def test_gaps_across_blocks(spark):
     df = spark.createDataFrame([(k, v) for k in ("a", None) for v in values], "k string, v long")
     got = sorted((r.k or "", r.gap_start, r.gap_end, r.missing) for r in runs_missing(df, ["k"], "v", width=4).collect())
     assert got == [(k, *g) for k in ("", "a") for g in [(3, 4, 2), (6, 8, 3), (12, 39, 28)]]
+
+
+def test_jobs_give_the_same_over_refilled_topics(spark, odd_dir, tmp_path):
+    from tickweave.plans import enrichment as E
+
+    folder = str(tmp_path / "topics")
+    L.topic_refill(spark, odd_dir, folder)
+    for job in (E.price_windows, E.fx_windows, E.enriched_prices):
+        key = [job(spark, odd_dir).columns[0]]
+        assert_same(job(spark, folder).toPandas(), job(spark, odd_dir).toPandas(), key)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        L.topic_refill(spark, odd_dir, folder)
+
+
+def test_rows_are_numbered_across_tasks(spark):
+    # One made-up key holds nearly all rows.
+    rows = spark.range(5000).select(F.when(F.col("id") < 10, "a").otherwise("hot").alias("k"), (-F.col("id")).alias("v"))
+    got = {(r.k, r.v): r.n for r in S.numbered(rows.repartition(7), ["k"], ["v"], "n").collect()}
+    assert got == {("a", -i): 9 - i for i in range(10)} | {("hot", -i): 4999 - i for i in range(10, 5000)}
+    assert S.numbered(rows.where("false"), ["k"], ["v"], "n").count() == 0

@@ -317,3 +317,40 @@ def test_live_jobs_publish_from_source_to_sink(spark, tiny_dir, tmp_path):
     schema = frames.tick_messages(spark, tiny_dir).select("key", "value").schema
     got = sorted((r.key or b"", r.value) for r in sink.read(spark, schema).select("key", "value").collect())
     assert got == sorted((r.key or b"", r.value) for r in frames.tick_messages(spark, tiny_dir).collect())
+
+
+def test_live_chain_goes_on_from_its_progress(spark, small_dir, tmp_path):
+    from tickweave.plans import enrichment, frames
+    from tickweave.streaming import replay
+
+    base, work = tmp_path / "base", str(tmp_path / "work")
+    spark.read.parquet(f"{small_dir}/fx_log.parquet").write.parquet(f"{base}/fx_log.parquet")
+    feed = spark.read.parquet(f"{small_dir}/trade_frames.parquet")
+    for part in ("frame_id % 2 = 0", "frame_id % 2 = 1"):
+        feed.where(part).write.mode("append").parquet(f"{base}/trade_frames.parquet")
+    first = {r.window_start_ws: r for r in replay.live_converted_prices(spark, str(base), work=work).collect()}
+    prices = {r.window_start: r.avg_price for r in frames.frame_price_windows(spark, small_dir).collect()}
+    rates = {r.window_start: r.avg_fx_rate for r in enrichment.fx_windows(spark, small_dir).collect()}
+    closed = sorted(prices.keys() & rates.keys())[:-3]
+    assert set(closed) <= first.keys() <= prices.keys() & rates.keys()
+    valued = [w for w in closed if prices[w] is not None and rates[w] is not None]
+    assert valued and all(abs(first[w].result - prices[w] * rates[w]) < 1e-6 * first[w].result for w in valued)
+    chart = J.SnapshotSink(f"{work}/chart", 20).read(spark).collect()
+    assert {r.window_start_ws for r in chart} == set(sorted(first)[-20:])
+
+    published = spark.read.parquet(f"{work}/trades/*")
+    assert published.count() == frames.trade_frame_ingest(spark, small_dir).count()
+    again = replay.live_converted_prices(spark, str(base), work=work).collect()
+    assert {r.window_start_ws: r for r in again} == first and len(again) == len(first)
+
+
+def test_topic_offsets_go_on_from_batch_to_batch(spark, tmp_path):
+    from tickweave.streaming.sinks import TopicSink
+
+    sink = TopicSink(str(tmp_path / "topic"), "t", ["value"])
+    # Made-up messages; the second batch is empty and the third is written twice.
+    batch = spark.range(5).selectExpr("cast(null as binary) key", "encode(string(id), 'UTF-8') value", "current_timestamp() timestamp")
+    for number, rows in enumerate([batch, batch.where("false"), batch, batch]):
+        sink(rows, min(number, 2))
+    got = [(r.offset, bytes(r.value)) for r in sink.read(spark).orderBy("offset").collect()]
+    assert got == [(k, str(k % 5).encode()) for k in range(10)]

@@ -156,3 +156,32 @@ def test_backfill_does_not_depend_on_the_local_time_zone(spark, small_dir, tmp_p
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_archive_build_holds_each_jobs_rows_and_can_be_repeated(spark, odd_dir, tmp_path):
+    from helpers import duck
+
+    from tickweave.sources.logs import FX_LOG, TRADE_LOG
+
+    expected, root = duck(odd_dir, TB.MARKET_ARCHIVE_BUILD_SQL), str(tmp_path / "tables")
+    part = str(tmp_path / "shorter")
+    for name in (TRADE_LOG, FX_LOG):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").where("offset % 3 = 0").write.parquet(f"{part}/{name}.parquet")
+    for base in (part, odd_dir, odd_dir):
+        account = TB.market_archive_build(spark, base, root)
+    assert_same(account.toPandas(), expected, ["dataset", "day"])
+    converted = spark.read.parquet(f"{root}/converted").drop("day")
+    assert_same(converted.toPandas(), E.symbol_enriched_prices(spark, odd_dir).toPandas(), ["symbol", "window_start_ws"])
+
+
+def test_late_ticks_revise_converted_prices(spark, odd_dir, tmp_path):
+    root = str(tmp_path / "revised")
+    trades, rates = (spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in ("trade_log", "fx_log"))
+    # The rates are ahead of the trades, and one batch comes twice.
+    for t, r in [(0, 2), (2, 1), (1, 0), (2, 1)]:
+        TB.revise_converted(spark, root, trades.where(F.col("offset") % 3 == t), rates.where(F.col("offset") % 3 == r))
+    expected = E.symbol_enriched_prices(spark, odd_dir).toPandas()
+    assert_same(TB.read_revised(spark, root).toPandas(), expected, ["symbol", "window_start_ws"])
+    before = sorted(TB.read_revised(spark, root).collect(), key=str)
+    TB.revise_converted(spark, root, trades.where("false"), rates.where("false"))
+    assert sorted(TB.read_revised(spark, root).collect(), key=str) == before

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickweave.operators.sequence import prior_max
 from tickweave.operators.windows import WINDOW, wall_clock
 
 
@@ -64,3 +65,20 @@ def unmatched(trade_windows: DataFrame, fx_windows: DataFrame) -> DataFrame:
         F.col(WINDOW),
         F.coalesce(F.col("_c_ws"), F.col("_c_fx")).alias("count"),
     )
+
+
+def latest_rates(times: DataFrame, rates: DataFrame, width: int = 1 << 20) -> DataFrame:
+    """The rate known at each time: that of the latest ``timez`` at or before it.
+
+    ``times`` has ``timez`` (epoch milliseconds), ``rates`` has one ``fx_rate`` for
+    each ``timez``. Returns ``timez, rate_timez, fx_rate`` for every distinct time
+    of either input; the last two are null before the first rate. However many
+    ticks share a time, a task orders at most ``width`` distinct times.
+    """
+    own = F.struct("timez", "fx_rate")
+    points = times.select("timez", F.lit(None).cast(rates.select(own).schema[0].dataType).alias("_own"))
+    points = points.union(rates.select("timez", own)).groupBy("timez").agg(F.max("_own").alias("_own"))
+    known = F.coalesce("_own", "_before")
+    return prior_max(points, [], "timez", "_own", "_before", width).select(
+        "timez", known["timez"].alias("rate_timez"), known["fx_rate"].alias("fx_rate")
+    )

@@ -3,6 +3,7 @@
 * ``price_windows`` / ``fx_windows``: the single-feed window jobs, one series.
 * ``enriched_prices``: the flagship; trade and FX window means joined on the
   window and multiplied into a converted price.
+* ``converted_trades``: every single trade at the latest rate known for its time.
 * ``symbol_*`` / ``pair_*``: the same jobs keyed by series, so the whole
   symbol universe is processed at once and spreads across a cluster.
 
@@ -16,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave import session
+from tickweave.functions import decode as D
 from tickweave.functions import encode as E
 from tickweave.operators import join as J
 from tickweave.operators import ticks as K
 from tickweave.operators import windows as W
 from tickweave.plans.ticks import FX_TICKS_CTE, TRADE_TICKS_CTE
-from tickweave.sources.logs import FX_LOG, TRADE_LOG, read_log
+from tickweave.sources.logs import FX_LOG, RECORD_ID, TRADE_LOG, read_log
 
 SYMBOL = "BTCUSDT"
 PAIR = "USDINR"
@@ -173,6 +175,33 @@ def symbol_enriched_all_pairs(spark: SparkSession, base_dir: str, size: str = WI
     return J.convert(J.window_join(ws, fx), lead=["symbol", "pair"])
 
 
+def converted_trades(spark: SparkSession, base_dir: str, pair: str = PAIR) -> DataFrame:
+    """Every trade tick converted at the latest rate at or before its event time.
+
+    Trades in stretches without rates are valued too, at the last rate however old.
+    Of rates with the same time, the last to arrive counts. Columns: topic,
+    partition, offset, symbol, event_time, price, fx_rate, rate_time, converted;
+    the last three are null for trades before the first rate.
+    """
+    session.prepare(spark)
+    log = read_log(spark, base_dir, TRADE_LOG)
+    trades = K.trade_ticks(log, columns=["symbol", "timez", "event_time", "price"])
+    rates = K.of_series(K.fx_ticks(read_log(spark, base_dir, FX_LOG), dedupe=False), K.FX_SERIES, pair)
+    rates = rates.where(F.col("fx_rate").isNotNull())
+    rates = rates.groupBy("timez").agg(F.max_by("fx_rate", F.struct("arrived", "partition", "offset")).alias("fx_rate"))
+    # Only the distinct times are ordered, so copies and hot symbols don't matter there.
+    known = J.latest_rates(K.trade_ticks(log, dedupe=False).select("timez"), rates)
+    return trades.join(known, "timez", "left").select(
+        *RECORD_ID,
+        "symbol",
+        "event_time",
+        "price",
+        "fx_rate",
+        D.event_time(F.col("rate_timez")).alias("rate_time"),
+        (F.col("price") * F.col("fx_rate")).alias("converted"),
+    )
+
+
 # Expected results as DuckDB SQL ------------------------------------------------------
 # Independent statements of what the jobs above return (default parameters),
 # used by the tests.  Windows are computed by flooring epoch milliseconds.
@@ -252,3 +281,12 @@ SYMBOL_ENRICHED_ALL_PAIRS_SQL = WINDOWS_CTE_5S + """
 SELECT s.symbol, p.pair, make_timestamp(s.w * 1000) AS window_start_ws, p.avg_fx_rate, s.avg_price,
        p.avg_fx_rate * s.avg_price AS result
 FROM sym_w s JOIN pair_w p ON s.w = p.w"""
+
+CONVERTED_TRADES_SQL = "WITH" + TRADE_TICKS_CTE + "," + FX_TICKS_CTE + """,
+rates AS (
+  SELECT event_time, arg_max(fx_rate, (arrived, "partition", "offset")) AS fx_rate
+  FROM fx_ticks WHERE pair = 'USDINR' AND fx_rate IS NOT NULL GROUP BY event_time
+)
+SELECT t.topic, t."partition", t."offset", t.symbol, t.event_time, t.price,
+       r.fx_rate, r.event_time AS rate_time, t.price * r.fx_rate AS converted
+FROM trade_ticks t ASOF LEFT JOIN rates r ON t.event_time >= r.event_time"""

@@ -1,5 +1,5 @@
 """Jobs over the archived topic logs themselves: replay, resume, extents,
-gaps, copies, retries and consumer-group positions.
+gaps, copies, retries and consumer-group positions, and the refill of topics.
 
 The three archived topics (trades, FX rates, enriched results) share Kafka's
 record layout; jobs that look at "the archive" read all three.
@@ -8,19 +8,23 @@ record layout; jobs that look at "the archive" read all three.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickweave import session
 from tickweave.operators import audit as A
 from tickweave.operators import ticks as K
+from tickweave.operators.sequence import numbered
 from tickweave.plans.ticks import TRADE_TICKS_CTE
 from tickweave.sources.logs import (
     ENRICHED_LOG,
     FX_LOG,
     GROUP_OFFSETS,
+    LOG_COLUMNS,
     TRADE_LOG,
     read_log,
     read_table,
     replay,
+    table_path,
     union_logs,
 )
 
@@ -90,6 +94,30 @@ def producer_retry_duplicates(spark: SparkSession, base_dir: str, within_ms: int
     return A.repeated_sends(kept, within_ms)
 
 
+def topic_refill(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Refill the trade and rate topics from their archives after a reset.
+
+    Each topic starts anew with a single partition 0, whose offsets count its
+    records in order of arrival from 0. Copies of a record go in once; keys, values
+    and times stay as they are. The topics are written to ``folder``, a new one
+    unless given, under the names of the archives, so that every job can run on
+    them; a topic that is already there is an error. Returns all records: the log
+    columns, ``source_partition`` and ``source_offset``.
+    """
+    session.prepare(spark)
+    folder = folder or session.new_work_dir(spark, "topics")
+    for name in (TRADE_LOG, FX_LOG):
+        records = replay(read_log(spark, base_dir, name)).withColumnsRenamed(
+            {"partition": "source_partition", "offset": "source_offset"}
+        )
+        records = numbered(records, ["topic"], ["timestamp", "source_partition", "source_offset"], "offset")
+        records = records.withColumn("partition", F.lit(0))
+        records.select(*LOG_COLUMNS, "source_partition", "source_offset").write.parquet(table_path(folder, name))
+    topics = union_logs(read_table(spark, folder, name) for name in (TRADE_LOG, FX_LOG))
+    first = ["topic", "partition", "offset"]
+    return topics.select(*first, *(c for c in topics.columns if c not in first))
+
+
 # Expected results as DuckDB SQL ------------------------------------------------------
 
 _ARCHIVE = """archive AS (
@@ -168,3 +196,10 @@ FROM p
 WHERE original_offset IS NOT NULL
   AND (epoch_us("timestamp") - epoch_us(orig_ts)) // 1000 BETWEEN 0 AND 5000
 """
+
+TOPIC_REFILL_SQL = """
+WITH records AS (SELECT DISTINCT * FROM trade_log UNION ALL SELECT DISTINCT * FROM fx_log)
+SELECT topic, 0 AS "partition",
+       row_number() OVER (PARTITION BY topic ORDER BY "timestamp", "partition", "offset") - 1 AS "offset",
+       key, value, "timestamp", timestampType, "partition" AS source_partition, "offset" AS source_offset
+FROM records"""

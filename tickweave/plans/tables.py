@@ -1,6 +1,7 @@
 """Curated tables kept up to date by merging batches: the decoded tick table
 and its date/hour-partitioned export, the keyed enriched table (latest arrival
-wins) and range backfills of converted prices.
+wins), range backfills of converted prices, the nightly build of all tables from
+both feeds, and converted prices that late ticks revise.
 
 Each job writes below the session's checkpoint directory (a fresh folder per
 run) unless a table path is given, and returns the table's content.
@@ -9,6 +10,7 @@ run) unless a table path is given, and returns the table's content.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,13 @@ from tickweave.operators import ticks as K
 from tickweave.operators import windows as W
 from tickweave.plans import enrichment
 from tickweave.plans.results import ENRICHED_CTE, latest_per_window
-from tickweave.plans.ticks import TRADE_TICKS_CTE, TRADE_TICKS_SQL
+from tickweave.plans.ticks import (
+    FX_DECODE_QUARANTINE_SQL,
+    FX_TICKS_SQL,
+    TICK_DECODE_QUARANTINE_SQL,
+    TRADE_TICKS_CTE,
+    TRADE_TICKS_SQL,
+)
 from tickweave.sources.logs import ENRICHED_LOG, FX_LOG, LOG_SCHEMA, TRADE_LOG, read_log
 
 TICK_COLUMNS = ["topic", "partition", "offset", "symbol", "timez", "event_time", "price", "arrived"]
@@ -128,7 +136,16 @@ def enriched_upsert(spark: SparkSession, base_dir: str, root: str | None = None)
 
 # Range backfill of converted prices -----------------------------------------
 
-BACKFILL_COLUMNS = ["symbol", "window_start_ws", "avg_fx_rate", "avg_price", "result"]
+CONVERTED_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("window_start_ws", T.TimestampNTZType()),
+        T.StructField("avg_fx_rate", T.DoubleType()),
+        T.StructField("avg_price", T.DoubleType()),
+        T.StructField("result", T.DoubleType()),
+    ]
+)
+BACKFILL_COLUMNS = CONVERTED_SCHEMA.fieldNames()
 
 
 def wall_clock(bound: dt.datetime | str) -> Column:
@@ -172,16 +189,7 @@ def backfill_range(
 
 
 def read_backfill_table(spark: SparkSession, table: str) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("symbol", T.StringType()),
-            T.StructField("window_start_ws", T.TimestampNTZType()),
-            T.StructField("avg_fx_rate", T.DoubleType()),
-            T.StructField("avg_price", T.DoubleType()),
-            T.StructField("result", T.DoubleType()),
-            T.StructField("window_date", T.DateType()),
-        ]
-    )
+    schema = T.StructType([*CONVERTED_SCHEMA.fields, T.StructField("window_date", T.DateType())])
     return M.read_rows(spark, table, schema, placeholders=True).select(*BACKFILL_COLUMNS)
 
 
@@ -204,6 +212,118 @@ def enriched_backfill_merge(
     return read_backfill_table(spark, table)
 
 
+# All curated tables in one run -------------------------------------------------
+
+ARCHIVE_DAYS = {
+    "ticks": "event_time",
+    "rates": "event_time",
+    "rejects": "arrived",
+    "price_windows": "window_start",
+    "rate_windows": "window_start",
+    "converted": "window_start_ws",
+}
+
+
+def market_archive_build(
+    spark: SparkSession, base_dir: str, root: str | None = None, pair: str = enrichment.PAIR
+) -> DataFrame:
+    """Build the curated tables from both feed archives and count their rows by day.
+
+    Below ``root``, a new folder unless given, are ``ticks`` and ``rates`` (decoded
+    records), ``rejects`` (records that can't be decoded), ``price_windows``,
+    ``rate_windows`` and ``converted``, each partitioned by ``day``. A repeated run,
+    also over a longer archive, replaces the days it has rows for. The windows come
+    from the tables of ticks, so each archive is decoded once and searched for
+    rejects once. Returns dataset, day, rows.
+    """
+    session.prepare(spark)
+    root = root or session.new_work_dir(spark, "market_archive")
+    trade_log, fx_log = (read_log(spark, base_dir, name) for name in (TRADE_LOG, FX_LOG))
+
+    def saved(name: str, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("day", F.to_date(ARCHIVE_DAYS[name]))
+        M.write_partitions(rows, f"{root}/{name}", ["day"], "overwrite")
+        return M.read_rows(spark, f"{root}/{name}", rows.schema)
+
+    def windows(stats: DataFrame, key: str) -> DataFrame:
+        return W.with_bounds(stats, keys=[key])
+
+    tables = {"ticks": saved("ticks", K.trade_ticks(trade_log)), "rates": saved("rates", K.fx_ticks(fx_log))}
+    rejects = K.quarantine(trade_log, K.TRADE_MEASURE).unionByName(K.quarantine(fx_log, K.FX_MEASURE))
+    tables["rejects"] = saved("rejects", rejects)
+    prices = W.price_windows(tables["ticks"].where("symbol IS NOT NULL"), keys=["symbol"])
+    tables["price_windows"] = saved("price_windows", windows(prices, "symbol"))
+    rates = W.fx_windows(tables["rates"].where("pair IS NOT NULL"), keys=["pair"])
+    tables["rate_windows"] = saved("rate_windows", windows(rates, "pair"))
+    window = F.struct(F.col("window_start").alias("start")).alias(W.WINDOW)
+    prices = tables["price_windows"].select("symbol", window, "avg_price", "count")
+    rates = K.of_series(tables["rate_windows"], K.FX_SERIES, pair).select(window, "avg_fx_rate", "count")
+    tables["converted"] = saved("converted", J.convert(J.window_join(prices, rates), lead=["symbol"]))
+
+    counts = [
+        rows.groupBy("day").agg(F.count("*").alias("rows")).select(F.lit(name).alias("dataset"), "day", "rows")
+        for name, rows in tables.items()
+    ]
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
+# Converted prices that late ticks revise ----------------------------------------
+
+TRADE_LEDGER = ["symbol", "event_time", "price"]
+RATE_LEDGER = ["pair", "event_time", "fx_rate"]
+
+
+def revise_converted(
+    spark: SparkSession, root: str, trade_batch: DataFrame, fx_batch: DataFrame, pair: str = enrichment.PAIR
+) -> None:
+    """Bring the converted prices up to date with a batch of records of both topics.
+
+    The ticks are kept below ``root``, each record once. A trade revises its symbol's
+    window, a rate that window for all symbols, however late they are; rows of other
+    windows stay as they are. The same batch again changes nothing.
+    """
+    trades = K.trade_ticks(trade_batch, columns=TRADE_LEDGER).where(F.col("symbol").isNotNull())
+    rates = K.of_series(K.fx_ticks(fx_batch, columns=RATE_LEDGER), K.FX_SERIES, pair)
+    trades, rates = (session.materialized(with_event_partitions(ticks)) for ticks in (trades, rates))
+    M.insert_absent(spark, f"{root}/ticks", trades, RECORD_ID, TICK_PARTITIONS)
+    M.insert_absent(spark, f"{root}/rates", rates, RECORD_ID, TICK_PARTITIONS)
+
+    start = W.wall_clock(F.window("event_time", W.DEFAULT_SIZE)["start"]).alias("window_start_ws")
+    new_trades = trades.select("symbol", start, *TICK_PARTITIONS).distinct()
+    new_rates = rates.select(start, *TICK_PARTITIONS).distinct()
+    touched = new_trades.select("window_start_ws", *TICK_PARTITIONS).union(new_rates).distinct()
+    hours = M.values_filter(touched, TICK_PARTITIONS)
+
+    def known(name: str, ticks: DataFrame) -> DataFrame:
+        rows = M.read_rows(spark, f"{root}/{name}", ticks.schema).where(hours).withColumn("window_start_ws", start)
+        return rows.join(touched.select("window_start_ws"), "window_start_ws", "left_semi")
+
+    windows = J.window_join(W.price_windows(known("ticks", trades), keys=["symbol"]), W.fx_windows(known("rates", rates)))
+    rows = J.convert(windows, lead=["symbol"])
+    of_trades = new_trades.select("symbol", "window_start_ws")
+    of_rates = new_rates.select("window_start_ws")
+    # Each window once: those that a rate touches, and of the others those that a trade touches.
+    revised = rows.join(of_rates, "window_start_ws", "left_semi").unionByName(
+        rows.join(of_rates, "window_start_ws", "left_anti").join(of_trades, ["symbol", "window_start_ws"], "left_semi")
+    )
+
+    def rebuild(current: DataFrame) -> DataFrame:
+        kept = current.join(of_rates, "window_start_ws", "left_anti").join(of_trades, ["symbol", "window_start_ws"], "left_anti")
+        return kept.unionByName(_with_window_hour(revised))
+
+    schema = _with_window_hour(rows).schema
+    M.replace_partitions(spark, f"{root}/converted", schema, TICK_PARTITIONS, touched, rebuild)
+
+
+def _with_window_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("event_date", F.to_date("window_start_ws")).withColumn("event_hour", F.hour("window_start_ws"))
+
+
+def read_revised(spark: SparkSession, root: str) -> DataFrame:
+    """The converted prices that :func:`revise_converted` keeps: symbol, window_start_ws and the three values."""
+    return M.read_rows(spark, f"{root}/converted", CONVERTED_SCHEMA).select(*BACKFILL_COLUMNS)
+
+
 # Expected results as DuckDB SQL ------------------------------------------------------
 
 TICK_ARCHIVE_EXPORT_SQL = "WITH" + TRADE_TICKS_CTE + """
@@ -220,3 +340,15 @@ SELECT symbol, window_start_ws,
 FROM enriched WHERE symbol IS NOT NULL GROUP BY symbol, window_start_ws"""
 
 ENRICHED_BACKFILL_MERGE_SQL = enrichment.SYMBOL_ENRICHED_PRICES_SQL
+
+MARKET_ARCHIVE_BUILD_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, CAST({ARCHIVE_DAYS[name]} AS DATE) AS day, count(*) AS rows FROM ({sql}) GROUP BY ALL"
+    for name, sql in [
+        ("ticks", TRADE_TICKS_SQL),
+        ("rates", FX_TICKS_SQL),
+        ("rejects", f"({TICK_DECODE_QUARANTINE_SQL}) UNION ALL ({FX_DECODE_QUARANTINE_SQL})"),
+        ("price_windows", enrichment.SYMBOL_PRICE_WINDOWS_SQL),
+        ("rate_windows", enrichment.PAIR_FX_WINDOWS_SQL),
+        ("converted", enrichment.SYMBOL_ENRICHED_PRICES_SQL),
+    ]
+)
