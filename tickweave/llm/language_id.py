@@ -23,6 +23,7 @@ WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 WINDOWS_AT_ONCE = 256
+DRAW_BUCKETS = 50
 UNKNOWN = "und"
 
 
@@ -94,16 +95,19 @@ def train(
     """Fit the network to at most ``most_per_language`` windows of each language.
 
     Texts are drawn by hash, and one window from a hashed place in each, so that
-    reruns give the same network. Rows without text or language are left out.
+    reruns give the same network. Each hash bucket gives an equal part of the
+    windows: a language or a text that fills the corpus is cut down before it is
+    shuffled. Rows without text or language are left out.
     """
     body, label = F.col(text), F.col(lang)
     place = F.pmod(F.xxhash64(body, F.lit(seed)), F.greatest(F.length(body) - WINDOW + 1, F.lit(1))) + 1
     rows = labelled.where(body.isNotNull() & label.isNotNull() & (F.trim(body) != "")).select(
         label.alias("lang"), F.substr(body, place.cast("int"), F.lit(WINDOW)).alias("part"), F.xxhash64(body).alias("at")
     )
-    drawn = Window.partitionBy("lang").orderBy("at", "part")
-    rows = rows.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= most_per_language)
-    rows = rows.orderBy("lang", "n").select("lang", "part").toArrow()
+    buckets = min(DRAW_BUCKETS, most_per_language)
+    drawn = Window.partitionBy("lang", F.pmod("at", F.lit(buckets))).orderBy("at", "part")
+    rows = rows.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= most_per_language // buckets)
+    rows = rows.orderBy("lang", "at", "part").select("lang", "part").toArrow()
     languages = sorted(set(rows["lang"].to_pylist()))
     net = ByteNet(languages, seed)
     if len(languages) < 2:
