@@ -140,6 +140,11 @@ def test_snapshot_sink_replay_changes_nothing(spark, tmp_path):
     assert sorted(sink.read(spark).collect()) == first
     got = [(r.position, r.offset) for r in sorted(first, key=lambda r: r.position)]
     assert got == [(i + 1, 6 + i) for i in range(20)]
+    # Only the current snapshot and the one before it stay.
+    sink(b0.limit(0), 2)
+    sink(b0.limit(0), 3)
+    assert sorted(os.listdir(tmp_path / "snap")) == ["v=000000000002", "v=000000000003"]
+    assert sorted(sink.read(spark).collect()) == first
 
 
 def test_archive_sink_exactly_once_across_restarts(spark, tmp_path):
