@@ -7,6 +7,11 @@ small after one branching are compared exhaustively; larger ones branch once mor
 A pair at the threshold of 0.8 shares a first-level node of 8 trees with probability
 1 - 0.2**8, and a second-level one with probability 1 - 0.36**8.
 
+Pages that share most of a template stay together under minwise tokens, however often
+they branch. A node that is still crowded therefore branches on rare shingles: if each
+document follows as many of its rarest ones as two similar sets can differ by, and one
+more, then any two similar documents meet. This branching misses no pair.
+
 Comparisons use whole sets, inside the tasks, and give at most one row per document:
 the links that join a node's documents up. Documents already joined are not compared
 again, so a large group of copies costs little once a first round has found most of it.
@@ -27,7 +32,9 @@ from tickweave.session import materialized
 TREES = 8
 FIRST_TREES = 2
 NODE_DOCS = 768  # compared exhaustively in one task; larger nodes are cut into blocks, each of which repeats its documents
+MOST_BLOCKS = 8  # a node in which documents would be repeated more often is crowded
 BROADCAST_IDS = 4_000_000  # 32 MB of ids; more are joined by shuffling
+COMMON_SHINGLES = 4_000_000  # ranked by frequency; any further ones count as rare, which costs time but no pair
 
 # Odd factors; each puts the shingles into an order of its own.
 _ORDERS = mixed(np.arange(1, 2 * TREES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -117,7 +124,7 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(roots)
 
 
-def _nodes(members: DataFrame, thorough: bool) -> DataFrame:
+def _nodes(members: DataFrame, sets: DataFrame, percent: int, thorough: bool) -> DataFrame:
     """``node``, ``block`` and ``id`` of what is to be compared together.
 
     ``members`` has ``id``, ``root`` (what it is already joined with) and the
@@ -132,30 +139,115 @@ def _nodes(members: DataFrame, thorough: bool) -> DataFrame:
     fits = rows.where(F.col("n") <= NODE_DOCS).select(F.col("one").alias("node"), "id", "root", "n")
     large = rows.where(F.col("n") > NODE_DOCS).drop("n")
     large = large.join(sizes(large, "two"), "two").select(F.col("two").alias("node"), "id", "root", "n")
-    part = lambda n: F.pmod(F.xxhash64("id"), n)
     whole = large.where(F.col("n") <= NODE_DOCS)
-    single = fits.union(whole).select("node", F.lit("").alias("block"), "id")
+    single = _undivided(fits.union(whole))
     large = large.where(F.col("n") > NODE_DOCS)
-    blocks = F.ceil(F.col("n") / NODE_DOCS)
     if not thorough:
-        return single.union(large.select("node", part(blocks).cast("string").alias("block"), "id"))
-    # Documents outside the largest group meet all others; those inside needn't meet each other.
+        block = _part(F.ceil(F.col("n") / NODE_DOCS)).cast("string")
+        return single.union(large.select("node", block.alias("block"), "id"))
+    large = materialized(_with_counts(large.select("node", "id", "root")))
+    crowded = large.where(F.col("outer") > MOST_BLOCKS).select("node", "id", "root")
+    out = single.union(_blocks(large.where(F.col("outer") <= MOST_BLOCKS)))
+    return out if crowded.isEmpty() else out.union(_rare_nodes(crowded, sets, percent))
+
+
+def _part(n):
+    return F.pmod(F.xxhash64("id"), n)
+
+
+def _undivided(rows: DataFrame) -> DataFrame:
+    return rows.select("node", F.lit("").alias("block"), "id")
+
+
+def _with_counts(large: DataFrame) -> DataFrame:
+    """Adds each node's largest group, ``main``, and the blocks that it and the other documents fill."""
     counts = large.groupBy("node", "root").agg(F.count("*").alias("k"))
     counts = counts.groupBy("node").agg(
         F.max_by("root", F.struct("k", "root")).alias("main"),
         F.ceil(F.max("k") * 2 / NODE_DOCS).alias("inner"),
         F.ceil((F.sum("k") - F.max("k")) * 2 / NODE_DOCS).alias("outer"),
     )
-    large = large.join(counts, "node")
+    return large.join(counts, "node")
+
+
+def _blocks(large: DataFrame) -> DataFrame:
+    """Documents outside the largest group meet all others; those inside needn't meet each other."""
     pair = lambda a, b: F.concat_ws("-", a.cast("string"), b.cast("string"))
-    others = F.sequence(F.lit(0).cast("long"), F.col("outer") - 1)
-    inside = F.transform(others, lambda k: pair(k, -1 - part(F.col("inner"))))
+    own, others = _part(F.col("outer")), F.sequence(F.lit(0).cast("long"), F.col("outer") - 1)
+    inside = F.transform(others, lambda k: pair(k, -1 - _part(F.col("inner"))))
     outside = F.concat(
-        F.transform(others, lambda k: pair(F.least(k, part(F.col("outer"))), F.greatest(k, part(F.col("outer"))))),
-        F.transform(F.sequence(F.lit(0).cast("long"), F.col("inner") - 1), lambda k: pair(part(F.col("outer")), -1 - k)),
+        F.transform(others, lambda k: pair(F.least(k, own), F.greatest(k, own))),
+        F.transform(F.sequence(F.lit(0).cast("long"), F.col("inner") - 1), lambda k: pair(own, -1 - k)),
     )
     met = F.when(F.col("root") == F.col("main"), inside).otherwise(outside)
-    return single.union(large.select("node", F.explode(met).alias("block"), "id"))
+    return large.select("node", F.explode(met).alias("block"), "id")
+
+
+def _common(sets: DataFrame) -> np.ndarray:
+    """Shingles of more documents than one task compares, the rarest first."""
+
+    def count(batches):
+        for batch in batches:
+            if batch.num_rows:
+                code, n = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint32), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(n)], ["code", "n"])
+
+    counted = sets.select("codes").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    often = counted.where(F.col("n") > NODE_DOCS).orderBy(F.desc("n"), "code").limit(COMMON_SHINGLES)
+    return often.select("code").toArrow()["code"].to_numpy()[::-1].astype(np.uint32)
+
+
+def rarest(codes: np.ndarray, common: np.ndarray, rank: np.ndarray, percent: int):
+    """The shingles of a set by which it meets every similar one.
+
+    ``common`` is sorted and ``rank`` has its order of frequency, from 1. Also tells
+    which shingles are common, and by which the set can meet one that isn't smaller:
+    if the first shingle that two sets share is late in one, little is left to share.
+    """
+    order = np.zeros(len(codes), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, codes), len(common) - 1)
+        order = np.where(common[at] == codes, rank[at], 0)
+    by = np.lexsort((codes, order))[: len(codes) - -(-percent * len(codes) // 100) + 1]
+    left = len(codes) - np.arange(len(by))
+    return codes[by], order[by] > 0, left * (100 + percent) >= 2 * percent * len(codes)
+
+
+def _rare_nodes(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """What is to be compared of crowded nodes, by the rare shingles that their documents share.
+
+    Documents that share a common shingle meet only inside of their old nodes.
+    """
+    ids = materialized(crowded.select("id", "root").distinct())
+    sets = sets.join(_few(ids.select("id")), "id", "left_semi")
+    ranked = _common(sets)
+    order = np.argsort(ranked)
+    shared = sets.sparkSession.sparkContext.broadcast((ranked[order], order + 1))
+
+    @arrow_udf("array<struct<code:long,common:boolean,low:boolean>>")
+    def follow(codes: pa.Array) -> pa.Array:
+        found = [rarest(np.frombuffer(c, np.uint32), *shared.value, percent) for c in codes.to_pylist()]
+        ends = np.cumsum([0, *(len(f[0]) for f in found)])
+        code, common, low = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0),) * 3
+        kinds = [pa.array(code, pa.int64()), pa.array(common, pa.bool_()), pa.array(low, pa.bool_())]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(kinds, ["code", "common", "low"]))
+
+    paths = materialized(sets.select("id", F.explode(follow("codes")).alias("p")).select("id", "p.*"))
+    rare = paths.where("NOT common").join(ids, "id").select(F.xxhash64("code").alias("node"), "id", "root", "low")
+    often = paths.where("common").join(crowded, "id").select(F.xxhash64("node", "code").alias("node"), "id", "root", "low")
+    # Sets that can only meet smaller ones by a shingle needn't meet each other there.
+    rows = rare.union(often).distinct().withColumn("side", F.when(F.col("low"), F.xxhash64("root")).otherwise(F.lit(0)))
+    met = rows.groupBy("node").agg(
+        F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("id", "side")).alias("h1"),
+        F.bit_xor(F.xxhash64("side", "id")).alias("h2"),
+        *(f(c).alias(f"{c}{k}") for c in ("root", "side") for k, f in enumerate((F.min, F.max))),
+    )
+    # Shingles of one passage bring the same documents together; once is enough.
+    met = met.where("root0 <> root1 AND side0 <> side1").groupBy("n", "h1", "h2").agg(F.min("node").alias("node"))
+    rows = materialized(rows.join(met.select("node", "n"), "node").select("node", "id", F.col("side").alias("root"), "n"))
+    large = _with_counts(rows.where(F.col("n") > NODE_DOCS).select("node", "id", "root"))
+    return _undivided(rows.where(F.col("n") <= NODE_DOCS)).union(_blocks(large))
 
 
 def _few(ids: DataFrame) -> DataFrame:
@@ -165,7 +257,7 @@ def _few(ids: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, sets: DataFrame, percent: int, thorough: bool) -> DataFrame:
     """Links between the documents of all nodes, found on their whole sets."""
-    nodes = materialized(_nodes(members, thorough))
+    nodes = materialized(_nodes(members, sets, percent, thorough))
     chosen = sets.join(_few(nodes.select("id").distinct()), "id", "left_semi")
     key = sets.schema["id"].dataType.simpleString()
     met = nodes.join(chosen, "id").groupBy("node", "block")
