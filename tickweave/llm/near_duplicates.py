@@ -259,31 +259,22 @@ def _links(members: DataFrame, sets: DataFrame, percent: int, thorough: bool) ->
     """Links between the documents of all nodes, found on their whole sets."""
     nodes = materialized(_nodes(members, sets, percent, thorough))
     chosen = sets.join(_few(nodes.select("id").distinct()), "id", "left_semi")
-    key = sets.schema["id"].dataType.simpleString()
     met = nodes.join(chosen, "id").groupBy("node", "block")
-    return materialized(met.applyInArrow(_compare(percent), f"a {key}, b {key}"))
+    return materialized(met.applyInArrow(_compare(percent), "a long, b long"))
 
 
-def near_duplicates(
-    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80
-) -> DataFrame:
-    """The group of near copies that each document belongs to.
-
-    Documents are linked if their sets of ``width``-word shingles (A-Z in lower
-    case) have an intersection of at least ``percent`` % of their union; groups
-    are what links connect. Returns one row per input row: ``doc_id``,
-    ``n_shingles``, ``component_id`` (smallest id of the group) and ``kept``
-    (whether that is the document's own). A text shorter than ``width`` words is
-    one shingle; null and wordless texts are linked with nothing. Rows that share
-    an id count as one document. Rows without an id are linked with nothing and
-    kept. Other columns are ignored.
-    """
-    sketched = documents.select(F.col(doc_id).alias("doc_id"), sketcher(width)(F.col(text)).alias("s"))
-    sketched = materialized(sketched.select("doc_id", "s.*"))
-    # Equal sets are one document from here on: the one with the smallest id.
-    first = sketched.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"))
+def _judged(documents: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
+    """The columns of ``near_duplicates``, and ``version``, which tells texts under one id apart."""
+    sketched = documents.select(
+        F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("version"), sketcher(width)(F.col(text)).alias("s")
+    )
+    # Rows are numbered, as ids can repeat or be missing.
+    sketched = materialized(sketched.select("doc_id", "version", "s.*", F.monotonically_increasing_id().alias("id")))
+    # Equal sets are one document from here on: the first of their rows.
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
+    first = sketched.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id"), F.min(order).alias("best"))
     first = materialized(first)
-    own = sketched.join(first, (F.col("doc_id") == F.col("id")) & (sketched["digest"] == first["digest"]))
+    own = sketched.join(first.select("id"), "id", "left_semi")
     at = F.sequence(F.lit(0), F.lit(TREES - 1))
     paths = F.transform(
         at,
@@ -293,36 +284,64 @@ def near_duplicates(
             F.xxhash64(t, F.get("tokens", t), F.get("tokens", t + TREES)).alias("two"),
         ),
     )
-    members = materialized(own.select("id", F.explode(paths).alias("p")).select("id", "p.*").distinct())
-    sets = sketched.select(F.col("doc_id").alias("id"), "codes").where("id IS NOT NULL AND length(codes) > 0")
+    members = materialized(own.select("id", F.explode(paths).alias("p")).select("id", "p.*"))
+    sets = sketched.select("id", "codes").where("length(codes) > 0")
     start = members.where(F.col("tree") < FIRST_TREES).withColumn("root", F.col("id"))
     links = _links(start, sets, percent, thorough=False)
     roots = components(links)
     rest = members.join(roots, F.col("id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "id"))
     links = links.union(_links(rest.drop("node"), sets, percent, thorough=True))
-    groups = first.join(components(links), F.col("id") == F.col("node"), "left").select(
-        F.col("digest").alias("of"), F.coalesce("root", "id").alias("component_id")
-    )
-    out = sketched.select("doc_id", "n_shingles", "digest").join(
-        groups, F.col("doc_id").isNotNull() & (F.col("digest") == F.col("of")), "left"
+    linked = materialized(first.join(components(links), F.col("id") == F.col("node")).select("digest", "root", "best"))
+    best = linked.groupBy("root").agg(F.min("best").alias("group_best"))
+    groups = first.join(linked.drop("best").join(best, "root"), "digest", "left").select(
+        F.col("digest").alias("of"), F.coalesce("group_best", "best").alias("best")
     )
-    component = F.coalesce("component_id", "doc_id")
+    out = sketched.select("doc_id", "version", "n_shingles", "digest").join(groups, F.col("digest") == F.col("of"), "left")
+    own = F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("version") == F.col("best.version"))
     return out.select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+        "doc_id",
+        "version",
+        "n_shingles",
+        F.when(F.col("of").isNull(), F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("component_id"),
+        (F.col("of").isNull() | own).alias("kept"),
     )
 
 
-def without_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
+def near_duplicates(
+    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80
+) -> DataFrame:
+    """The group of near copies that each document belongs to.
+
+    Documents are linked if their sets of ``width``-word shingles (A-Z in lower
+    case) have an intersection of at least ``percent`` % of their union; groups
+    are what links connect. Returns one row per input row: ``doc_id``,
+    ``n_shingles``, ``component_id`` (smallest id of the group; null if none has
+    one) and ``kept`` (whether the group keeps this text under this id). A text
+    shorter than ``width`` words is one shingle; null and wordless texts are linked
+    with nothing and kept. Texts are compared whatever their ids, also if those
+    repeat or are null. Rows with equal id and text are answered alike. Other
+    columns are ignored.
+    """
+    return _judged(documents, doc_id, text, width, percent).drop("version")
+
+
+def without_near_duplicates(
+    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80
+) -> DataFrame:
     """One document of each group, with the columns of ``documents``.
 
-    Of rows that repeat an id, one stays; all rows without an id do.
+    Of rows with equal id and text, the first by the JSON form of the row stays;
+    null and wordless texts without an id all do.
     """
-    judged = near_duplicates(documents, doc_id=doc_id, **options).where("doc_id IS NOT NULL")
-    judged = materialized(judged.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows")))
-    rows = documents.select(F.struct("*").alias("row"), F.col(doc_id).alias("key"))
-    dropped = _few(judged.where("NOT kept").select("doc_id"))
-    rows = rows.join(dropped, rows["key"] == dropped["doc_id"], "left_anti")
-    if not judged.where("rows > 1").isEmpty():
-        keyed = rows.where("key IS NOT NULL").groupBy("key").agg(F.first("row").alias("row"))
-        rows = rows.where("key IS NULL").select("row").union(keyed.select("row"))
+    judged = _judged(documents, doc_id, text, width, percent)
+    key = lambda name, version: F.xxhash64(name, name.isNull(), version)
+    judged = judged.withColumn("key", key(F.col("doc_id"), F.col("version")))
+    judged = judged.where("doc_id IS NOT NULL OR n_shingles > 0").groupBy("key")
+    judged = materialized(judged.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows")))
+    rows = documents.select(F.struct("*").alias("row"), key(F.col(doc_id), F.xxhash64(F.col(text))).alias("key"))
+    rows = rows.join(_few(judged.where("NOT kept").select("key")), "key", "left_anti")
+    repeated = judged.where("kept AND rows > 1").select("key")
+    if not repeated.isEmpty():
+        again = rows.join(_few(repeated), "key", "left_semi").groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
+        rows = rows.join(_few(repeated), "key", "left_anti").union(again)
     return rows.select("row.*")
