@@ -74,12 +74,12 @@ class LineCounts:
         self.hash = PerfectHash(keys)
         slots = self.hash.slots(keys)
         self.fingerprints = np.empty(len(keys), np.uint64)
-        self.counts = np.empty(len(keys), np.uint16)
+        self.counts = np.empty(len(keys), np.uint32)
         self.fingerprints[slots] = keys
-        self.counts[slots] = np.minimum(counts, 65535)
+        self.counts[slots] = np.minimum(counts, 2**32 - 1)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        """Document counts up to 65,535; 0 for lines that are not indexed."""
+        """Document counts up to 2**32 - 1; 0 for lines that are not indexed."""
         slots = self.hash.slots(keys)
         known = (slots >= 0) & (self.fingerprints[slots] == keys)
         return np.where(known, self.counts[slots], 0)
