@@ -1,6 +1,6 @@
 """Remove lines that many documents share, such as menus and notices.
 
-Lines are counted once over the corpus. Those that recur go into an index of
+Lines are counted once over the corpus. Those to be removed go into an index of
 compact arrays: a minimal perfect hash gives each line a slot of its own, which
 holds a fingerprint and the number of documents. Documents then probe the arrays
 in memory instead of being joined with their lines.
@@ -106,7 +106,7 @@ def count_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     return documents.select(F.col(text)).mapInArrow(lines, "line long").groupBy("line").agg(F.count("*").alias("n_docs"))
 
 
-def index_lines(counted: DataFrame, least_docs: int = 2) -> tuple[DataFrame, int]:
+def index_lines(counted: DataFrame, least_docs: int) -> tuple[DataFrame, int]:
     """The lines of at least ``least_docs`` documents, as ``shard`` and ``arrays``; the number of shards."""
     counted = materialized(counted.where(F.col("n_docs") >= least_docs))
     shards = max(1, -(-counted.count() // LINES_PER_SHARD))
@@ -140,7 +140,7 @@ def drop_common_lines(
     A null or empty text is one empty line; blank lines are never removed. Each
     row counts as a document, also if it repeats another.
     """
-    index, shards = index_lines(count_lines(documents, text), min(2, least_docs))
+    index, shards = index_lines(count_lines(documents, text), least_docs)
     spark, passes = documents.sparkSession, _passes(index, most_bytes)
     whole = F.coalesce(F.col(text), F.lit(""))
     out = documents.select(
