@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tickweave.llm.words import utf8
+from tickweave.session import materialized
 
 PHRASE = 13
 SAMPLE_EVERY = 8
@@ -181,16 +182,16 @@ def _runs(codes: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray
 
 
 def _blocks(benchmark: DataFrame, item_id: str, text: str):
-    """The test items in blocks of a bounded number of words."""
+    """The test items in blocks of a bounded number of words, each with whether another follows."""
     block, size = [], 0
     for r in benchmark.select(F.col(item_id).cast("string"), F.col(text)).toLocalIterator():
         words = fold_words(r[1].encode() if r[1] is not None else None)
         if block and size + len(words) > BENCHMARK_WORDS:
-            yield block
+            yield block, True
             block, size = [], 0
         block.append((r[0] if r[0] is not None else "", words))
         size += len(words)
-    yield block
+    yield block, False
 
 
 def find_benchmark_text(
@@ -213,15 +214,18 @@ def find_benchmark_text(
     out = documents.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     empty = "CAST(array() AS array<struct<start:int,end:int>>)"
     out = out.withColumn("found", F.expr(f"struct(0L AS n_words, {empty} AS spans, CAST(array() AS array<string>) AS items)"))
-    for block in _blocks(benchmark, item_id, item_text):
-        out = out.withColumn("found", _search(documents.sparkSession, Phrases(block, width))("text", "found"))
+    for block, more in _blocks(benchmark, item_id, item_text):
+        shared = documents.sparkSession.sparkContext.broadcast(Phrases(block, width))
+        out = out.withColumn("found", _search(shared)("text", "found"))
+        if more:  # no two blocks are in the executors' memory together
+            out = materialized(out)
+            shared.destroy()
     n_hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return out.select("row", "found.n_words", n_hit.alias("n_hit"), "found.spans", "found.items")
 
 
-def _search(spark, phrases: Phrases):
+def _search(shared):
     """A column function that adds what one block of test items finds to what was found before."""
-    shared = spark.sparkContext.broadcast(phrases)
     kind = "struct<n_words:long,spans:array<struct<start:int,end:int>>,items:array<string>>"
 
     @arrow_udf(kind)
