@@ -119,3 +119,52 @@ def url_parts(url: str | None) -> tuple[str, str]:
 
 def crc32(ids: list[int]) -> int:
     return zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return [fold(w) for w in re.findall("[A-Za-zÀ-ÿ]+", text or "")]
+
+
+def word_forms(words: list[str], least_letters: int = 5, least_count: int = 3) -> set[tuple]:
+    """Rows of word, form, root, n, n_near and form_n, from comparing all pairs of words."""
+    count = {w: n for w, n in Counter(words).items() if len(w) >= least_letters and n >= least_count}
+    near = {w: set() for w in count}
+    without = lambda w: [w[:k] + w[k + 1 :] for k in range(len(w))]
+    for a in count:
+        for b in count:
+            same = len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1
+            if same or (len(a) == len(b) + 1 and b in without(a)):
+                near[a].add(b)
+                near[b].add(a)
+    best = {w: min(near[w], key=lambda v: (-count[v], v)) for w in count if near[w]}
+    form = {w: f for w, f in best.items() if count[f] >= 2 * count[w]}
+
+    def root(w: str) -> str:
+        while w in form:
+            w = form[w]
+        return w
+
+    return {(w, form.get(w), root(w), n, len(near[w]), count.get(form.get(w))) for w, n in count.items()}
+
+
+def source_audit(rows: list[tuple], least_docs: int = 30, most_terms: int = 50) -> set[tuple]:
+    """Rows of lang, source, part, item, value and rank, from (lang, source, text) of each document."""
+    count, docs, out = {}, {}, set()
+    for lang, source, text in rows:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", fold(text))
+        count.setdefault(lang or "", {}).setdefault(source or "", Counter()).update(terms)
+        docs.setdefault(lang or "", Counter()).update(set(terms))
+    for lang, sources in count.items():
+        kept = [t for t, n in docs[lang].items() if n >= least_docs]
+
+        def shares(terms: Counter) -> dict:
+            total = sum(terms[t] for t in kept) + 5 * len(kept)
+            return {t: 1 + 10**9 * (terms[t] + 5) // total for t in kept}
+
+        share, whole = {s: shares(c) for s, c in sources.items()}, shares(sum(sources.values(), Counter()))
+        for s in sources:
+            apart = [(-sum(abs(share[s][t] - share[o][t]) for t in kept), o) for o in sources if o != s]
+            above = [(whole[t] - share[s][t], t) for t in kept if sources[s][t] and share[s][t] > whole[t]]
+            for part, found in (("pair", sorted(apart)), ("term", sorted(above)[:most_terms])):
+                out |= {(lang, s, part, item, -value, k + 1) for k, (value, item) in enumerate(found)}
+    return out

@@ -19,7 +19,10 @@ from tickweave.llm import (
     mixing,
     near_duplicates,
     secret_scan,
+    source_divergence,
+    spelling_variants,
     token_files,
+    toxicity,
     url_filter,
 )
 from tickweave.session import new_work_dir
@@ -130,3 +133,22 @@ def common_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return line_dedup.drop_common_lines(docs).select(
         "row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def source_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each one off."""
+    return source_divergence.audit_sources(_table(spark, base_dir, "documents"))
+
+
+def word_forms(documents: DataFrame) -> DataFrame:
+    """The usual form of every word of at least five letters that occurs three times or more."""
+    return spelling_variants.group_variants(spelling_variants.count_words(documents))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, by a classifier that has not seen a fifth of them."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(docs, _table(spark, base_dir, "labels").where(~held_out))
+    found = toxicity.score_texts(docs, model).select("row.doc_id", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
