@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 import uuid
 
 import pandas as pd
@@ -114,8 +115,8 @@ def test_heartbeats_close_windows_without_inventing_rows(spark, tmp_path):
     trades = K.decode_ticks(log_stream(spark, ts), "price", "symbol", dedupe=False)
     rates = K.decode_ticks(log_stream(spark, fs), "fx_rate", "pair", dedupe=False)
     heard = [spark.read.parquet(p).withColumn("timestamp", F.expr(at)) for p, at in [(ts, "timestamp"), (fs, "timestamp - interval 1 minute")]]
-    tb = J.with_heartbeats(trades, rates, J.quiet_seconds(*heard), "price", "symbol").withWatermark("event_time", "5 seconds")
-    rb = J.with_heartbeats(rates, trades, J.quiet_seconds(*heard[::-1]), "fx_rate", "pair").withWatermark("event_time", "5 seconds")
+    tb = J.with_heartbeats(trades, rates, J.quiet_seconds(*heard)).withWatermark("event_time", "5 seconds")
+    rb = J.with_heartbeats(rates, trades, J.quiet_seconds(*heard[::-1])).withWatermark("event_time", "5 seconds")
     sink = BatchFolderSink(f"{work}/sink")
     q = J.start(J.as_result_messages(J.heartbeat_enrichment_stream_of(tb, rb)), sink, f"{work}/cp", available_now=False)
     try:
@@ -359,3 +360,25 @@ def test_topic_offsets_go_on_from_batch_to_batch(spark, tmp_path):
         sink(rows, min(number, 2))
     got = [(r.offset, bytes(r.value)) for r in sink.read(spark).orderBy("offset").collect()]
     assert got == [(k, str(k % 5).encode()) for k in range(10)]
+
+
+def test_live_feed_that_goes_silent_holds_no_window_open(spark, tmp_path):
+    from tickweave.streaming import live
+
+    ts, fs, work = str(tmp_path / "t"), str(tmp_path / "f"), str(tmp_path / "w")
+    write_step(ts, "t", "BTCUSDT", "price", [(1000, 100)])
+    write_step(fs, "f", "USDINR", "fx_rate", [(1000, 80), (7000, 90)])
+    sink = BatchFolderSink(f"{work}/sink")
+    closed = lambda: {ms(r.window_start_ws): r.result for r in J.decode_messages(sink.read(spark, J.MESSAGE_SCHEMA), False).collect()}
+    q = live.enrich_prices(log_stream(spark, ts), log_stream(spark, fs), sink, f"{work}/cp", every="200 milliseconds", idle_ms=1000)
+    try:
+        # The rates end here, while trades go on.
+        for k in range(2, 9):
+            write_step(ts, "t", "BTCUSDT", "price", [(3000 * k, 100 * k)])
+        until = time.monotonic() + 90
+        while len(closed()) < 2 and q.isActive and time.monotonic() < until:
+            time.sleep(1)
+        # Windows that trades alone have passed close; those without a rate give no row.
+        assert closed() == {0: 8000.0, 5000: 250.0 * 90}
+    finally:
+        q.stop()

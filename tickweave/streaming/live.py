@@ -11,8 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tickweave.operators import ticks as K
 from tickweave.streaming import jobs as J
+from tickweave.streaming import quiet
 
 Sink = Callable[[DataFrame, int], None] | dict[str, str]
 
@@ -42,7 +45,22 @@ def enrich_prices(
     symbol: str = J.SYMBOL,
     pair: str = J.PAIR,
     every: str | None = None,
+    idle_ms: int | None = None,
 ):
-    """Publish one symbol's converted price for each final window to the enriched topic."""
+    """Publish one symbol's converted price for each final window to the enriched topic.
+
+    With ``idle_ms``, a feed that has been silent for so long no longer holds windows
+    open (see :mod:`tickweave.streaming.quiet`); this needs ``every``.
+    """
+    if idle_ms is not None:
+        ticks = {
+            "trades": K.trade_ticks(trades, dedupe=False),
+            "rates": K.fx_ticks(rates, dedupe=False),
+        }
+        beats = quiet.heartbeats(ticks, idle_ms)
+        fed = (J.with_beats(feed, beats.where(F.col("feed") == name)) for name, feed in ticks.items())
+        converted = J.heartbeat_enrichment_stream_of(*map(J.with_beats_deduplicated, fed), symbol, pair)
+        with quiet.timers_allowed(trades.sparkSession):
+            return publish(J.as_result_messages(converted), sink, checkpoint, every)
     converted = J.enrichment_stream_of(J.trade_tick_stream(trades, name=symbol), J.fx_tick_stream(rates, name=pair), symbol, pair)
     return publish(J.as_result_messages(converted), sink, checkpoint, every)
