@@ -133,3 +133,51 @@ def test_rows_are_numbered_across_tasks(spark):
     got = {(r.k, r.v): r.n for r in S.numbered(rows.repartition(7), ["k"], ["v"], "n").collect()}
     assert got == {("a", -i): 9 - i for i in range(10)} | {("hot", -i): 4999 - i for i in range(10, 5000)}
     assert S.numbered(rows.where("false"), ["k"], ["v"], "n").count() == 0
+
+
+@pytest.mark.parametrize("within", [1, 7, 50])
+def test_earlier_equal_rows_match_brute_force(spark, within):
+    import random
+
+    # Made-up sends of three messages, whose times do not rise with their offsets.
+    rnd = random.Random(within)
+    sends = [(rnd.choice("aab"), k, k // 3 + rnd.randrange(-40, 40)) for k in range(600)]
+    want = {}
+    for name, offset, at in sends:
+        fits = [o for n, o, t in sends if n == name and o < offset and 0 <= at - t <= within]
+        if fits:
+            want[offset] = max(fits)
+    df = spark.createDataFrame(sends, "name string, offset long, at long")
+    found = S.earlier_equal(df.union(df), ["name"], ["offset"], "at", within).collect()
+    assert {r.offset: r._earlier.offset for r in found} == want and len(found) == len(want)
+
+
+def test_many_equal_sends_take_no_longer_each(spark):
+    import time
+
+    # Made-up sends of one message within 5 s, every tenth of them out of order.
+    df = spark.range(100_000).selectExpr("'a' AS name", "id AS offset", "id div 20 - if(id % 10 = 0, 7, 0) AS at")
+    start = time.monotonic()
+    assert S.earlier_equal(df, ["name"], ["offset"], "at", 5000).count() >= 99_000
+    assert time.monotonic() - start < 60
+
+
+def test_start_offsets_reach_the_scan(spark, tiny_dir, capsys):
+    L.log_scan_from_offsets(spark, tiny_dir).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert len(scans) == 1 and "GreaterThanOrEqual(offset," in scans[0]
+
+
+def test_a_stream_starts_at_given_offsets(spark, tiny_dir, tmp_path):
+    from tickweave.operators.audit import latest_commits, start_offsets
+    from tickweave.sources.logs import GROUP_OFFSETS, TRADE_LOG, read_table, stream_pattern
+    from tickweave.streaming import jobs as J
+    from tickweave.streaming.sources import log_stream
+
+    starts = start_offsets(latest_commits(read_table(spark, tiny_dir, GROUP_OFFSETS)), L.GROUP)
+    sink = J.ArchiveSink(str(tmp_path / "archive"))
+    records = log_stream(spark, stream_pattern(tiny_dir, TRADE_LOG), starting_offsets=starts)
+    J.run_until_done(records, sink, str(tmp_path / "checkpoint"))
+    want = L.log_scan_from_offsets(spark, tiny_dir)
+    got = sink.read(spark).drop("hour")
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0

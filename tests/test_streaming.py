@@ -382,3 +382,20 @@ def test_live_feed_that_goes_silent_holds_no_window_open(spark, tmp_path):
         assert closed() == {0: 8000.0, 5000: 250.0 * 90}
     finally:
         q.stop()
+
+
+def test_archive_replay_over_a_clock_change_adds_no_row(spark, tmp_path, monkeypatch):
+    # Made-up records in two hours that are one in New York: clocks went back at 06:00 UTC.
+    rows = [(None, b"v", "t", 0, k, 1762059600 + 1800 * k, 0) for k in range(5)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, at long, timestampType int")
+    batch = df.withColumn("timestamp", F.timestamp_seconds("at")).drop("at")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        sink = J.ArchiveSink(str(tmp_path / "archive"))
+        for _ in range(2):
+            sink(batch, 0)
+        assert sink.read(spark).count() == 5
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -144,3 +144,14 @@ def test_keys_lose_all_white_space_around_them(spark):
 
     df = spark.createDataFrame([("\tbtc usdt \r\n",), (None,)], "k string")
     assert [r[0] for r in df.select(D.normalized_key(F.col("k"))).collect()] == ["BTC USDT", None]
+
+
+def test_text_cannot_bring_the_end_mark_along(spark):
+    from pyspark.sql import functions as F
+
+    from tickweave.functions import decode as D
+
+    # Made-up texts that go on after their first value.
+    texts = ['{"timez":1},{"_end":1}] junk', '{"timez":1},{"_end":"1"}]', '{"timez":1} {}', '{"timez":1}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.d is not None for r in df.select(D.json_fields(F.col("t"), ["timez"]).alias("d")).collect()] == [False, False, False, True]

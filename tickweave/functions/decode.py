@@ -61,9 +61,14 @@ def closed(text: Column) -> Column:
     """``text`` as the first of two array elements.
 
     A JSON reader stops after the first complete value and ignores what follows.
-    Only if the text is exactly one value does the second element come out.
+    Only if the text is exactly one value does the second element come out, which
+    holds the text's hash, so that no text can bring it along.
     """
-    return F.concat(F.lit("["), text, F.lit(f',{{"{END}":1}}]'))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END}":"'), end_mark(text), F.lit('"}]'))
+
+
+def end_mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def json_fields(text: Column, fields: list[str]) -> Column:
@@ -72,12 +77,9 @@ def json_fields(text: Column, fields: list[str]) -> Column:
     Null if the text is not JSON, not an object or more than one value.
     """
     schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in (*fields, END)]))
-    return single(F.from_json(closed(text), schema, {"allowSingleQuotes": "false"}))
-
-
-def single(parsed: Column) -> Column:
-    """The value whose closed form was parsed, or null if there was not exactly one."""
-    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[END] == "1"), F.get(parsed, F.lit(0)))
+    parsed = F.from_json(closed(text), schema, {"allowSingleQuotes": "false"})
+    single = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[END] == end_mark(text))
+    return F.when(single, F.get(parsed, F.lit(0)))
 
 
 def epoch_millis(raw: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickweave import session
 from tickweave.operators.sequence import earlier_equal, runs_missing
-from tickweave.sources.logs import LOG_COLUMNS, RECORD_ID
+from tickweave.sources.logs import LOG_COLUMNS, RECORD_ID, distinct_records, from_offsets
 
 PARTITION = ["topic", "partition"]
 
@@ -90,8 +90,10 @@ def repeated_sends(
     original_offset, delay_ms``.
     """
     ms = F.floor(F.unix_micros("timestamp") / 1000).cast("long")
-    sends = records.select(*PARTITION, "key", "value", "offset", ms.alias("_ms"))
-    found = earlier_equal(sends, [*PARTITION, "key", "value"], ["offset"], "_ms", within_ms)
+    # A digest stands for the bytes; the key's length keeps it apart from the value.
+    sent = F.concat(F.coalesce(F.octet_length("key"), F.lit(-1)).cast("string").cast("binary"), F.lit(b":"), F.coalesce("key", F.lit(b"")), F.coalesce("value", F.lit(b"")))
+    sends = records.select(*PARTITION, F.sha2(sent, 256).alias("sent"), "offset", ms.alias("_ms"))
+    found = earlier_equal(sends, [*PARTITION, "sent"], ["offset"], "_ms", within_ms)
     return found.select(
         *RECORD_ID,
         F.col("_earlier.offset").alias("original_offset"),
@@ -145,12 +147,14 @@ def scan_from_commits(log: DataFrame, latest: DataFrame, group_id: str) -> DataF
     committed -1, reading starts at the partition's first offset.  Archive
     copies appear once.
     """
-    starts = log.groupBy(*PARTITION).agg(F.min("offset").alias("_first"))
-    mine = latest.where(F.col("group_id") == F.lit(group_id)).select(*PARTITION, "committed_offset")
-    starts = starts.join(mine, on=PARTITION, how="left").select(
-        *PARTITION,
-        F.when(F.col("committed_offset") >= 0, F.col("committed_offset")).otherwise(F.col("_first")).alias("_start"),
-    )
-    # One row per partition of one topic: bounded by the topic's partition count.
-    picked = log.join(F.broadcast(starts), on=PARTITION).where(F.col("offset") >= F.col("_start"))
-    return picked.select(*LOG_COLUMNS).dropDuplicates()
+    return distinct_records(log.where(from_offsets(start_offsets(latest, group_id)))).select(*LOG_COLUMNS)
+
+
+def start_offsets(latest: DataFrame, group_id: str) -> dict[str, dict[int, int]]:
+    """A group's committed offsets by topic and partition, as the readers of logs and topics take them."""
+    mine = latest.where((F.col("group_id") == F.lit(group_id)) & (F.col("committed_offset") >= 0))
+    out: dict[str, dict[int, int]] = {}
+    # One row per partition that the group has read.
+    for r in mine.select(*PARTITION, "committed_offset").collect():
+        out.setdefault(r["topic"], {})[r["partition"]] = r["committed_offset"]
+    return out

@@ -59,13 +59,16 @@ def values_filter(values: DataFrame, cols: Sequence[str]) -> Column:
     """A condition on partition columns, as constants, that every row of ``values`` meets.
 
     Constants let a scan skip the other partitions, which a join does not. There
-    is one row per partition that a batch touches.
+    is one row per partition that a batch touches. Times are compared as numbers: as
+    Python values they would be local times, of which one can stand for two hours.
     """
-    rows = values.select(*cols).distinct().collect()
+    times = {f.name for f in values.schema if isinstance(f.dataType, T.TimestampType)}
+    value = lambda c: F.unix_micros(c) if c in times else F.col(c)
+    rows = values.select(*(value(c).alias(c) for c in cols)).distinct().collect()
     out = F.lit(bool(rows))
     for c in cols:
         known = sorted({r[c] for r in rows if r[c] is not None})
-        condition = F.col(c).isin(known) if known else F.lit(False)
+        condition = value(c).isin(known) if known else F.lit(False)
         out &= (condition | F.col(c).isNull()) if any(r[c] is None for r in rows) else condition
     return out
 

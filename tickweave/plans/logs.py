@@ -20,6 +20,7 @@ from tickweave.sources.logs import (
     FX_LOG,
     GROUP_OFFSETS,
     LOG_COLUMNS,
+    RECORD_ID,
     TRADE_LOG,
     read_log,
     read_table,
@@ -89,9 +90,11 @@ def archive_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def producer_retry_duplicates(spark: SparkSession, base_dir: str, within_ms: int = 5000) -> DataFrame:
     """Trade records re-sent by a producer: same key and value bytes within seconds."""
     session.prepare(spark)
-    # Archive copies collapse inside the ordered scan (it works on distinct rows).
-    kept = K.kept_records(read_log(spark, base_dir, TRADE_LOG), K.TRADE_MEASURE, dedupe=False)
-    return A.repeated_sends(kept, within_ms)
+    log = read_log(spark, base_dir, TRADE_LOG)
+    found = session.materialized(A.repeated_sends(log, within_ms))
+    # Only what was sent again is decoded. Equal messages are kept or dropped alike.
+    kept = K.kept_records(log.join(found, RECORD_ID, "left_semi"), K.TRADE_MEASURE, dedupe=False)
+    return found.join(kept, RECORD_ID, "left_semi")
 
 
 def topic_refill(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:

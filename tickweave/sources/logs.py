@@ -18,7 +18,8 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Kafka's record layout, as the Kafka source produces it.
@@ -92,6 +93,21 @@ def replay(log: DataFrame) -> DataFrame:
     return distinct_records(log).select(*LOG_COLUMNS)
 
 
+def from_offsets(starts: Mapping[str, Mapping[int, int]]) -> Column:
+    """Whether a record is at or behind the start offset of its partition.
+
+    ``starts`` is a map ``{topic: {partition: offset}}``; partitions that it lacks are
+    read from their first record. The condition has constants only, so a scan of
+    an archive skips the row groups before them.
+    """
+    out = F.lit(True)
+    for topic, partitions in sorted(starts.items()):
+        for partition, offset in sorted(partitions.items()):
+            other = (F.col("topic") != topic) | (F.col("partition") != int(partition))
+            out &= other | (F.col("offset") >= int(offset))
+    return out
+
+
 def kafka_reader_options(
     servers: str,
     topic: str,
