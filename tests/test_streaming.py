@@ -76,14 +76,16 @@ def test_late_data_is_dropped_once_its_window_closed(spark, tmp_path):
         q.stop()
 
 
-def test_lagging_feed_waits_and_join_state_drains(spark, tmp_path):
+@pytest.mark.parametrize("keyed", [True, False])
+def test_lagging_feed_waits_and_join_state_drains(spark, tmp_path, keyed):
     ts, fs, work = str(tmp_path / "t"), str(tmp_path / "f"), str(tmp_path / "w")
     write_step(ts, "t", "BTCUSDT", "price", [(1000, 100)])
     write_step(fs, "f", "USDINR", "fx_rate", [(1000, 80)])
     trades = J.trade_tick_stream(log_stream(spark, ts))
     rates = J.fx_tick_stream(log_stream(spark, fs))
     sink = BatchFolderSink(f"{work}/sink")
-    q = J.start(J.as_result_messages(J.enrichment_stream_of(trades, rates)), sink, f"{work}/cp", available_now=False)
+    converted = (J.symbol_enrichment_stream_of if keyed else J.enrichment_stream_of)(trades, rates)
+    q = J.start(J.as_result_messages(converted), sink, f"{work}/cp", available_now=False)
 
     def emitted():
         return sorted(ms(r.window_start_ws) for r in J.decode_messages(sink.read(spark, J.MESSAGE_SCHEMA), False).collect())
@@ -101,7 +103,9 @@ def test_lagging_feed_waits_and_join_state_drains(spark, tmp_path):
         by = {ms(r.window_start_ws): r for r in rows}
         assert by[0].result == 8000.0 and by[10000].result == 18000.0
         joins = [op for op in q.lastProgress["stateOperators"] if "join" in op["operatorName"].lower()]
-        assert joins and all(op["numRowsTotal"] == 0 for op in joins)
+        assert len(joins) == keyed and all(op["numRowsTotal"] == 0 for op in joins)
+        # Only the last window of each feed is still open.
+        assert all(op["numRowsTotal"] <= 2 for op in q.lastProgress["stateOperators"])
     finally:
         q.stop()
 
@@ -118,7 +122,7 @@ def test_heartbeats_close_windows_without_inventing_rows(spark, tmp_path):
     tb = J.with_heartbeats(trades, rates, J.quiet_seconds(*heard)).withWatermark("event_time", "5 seconds")
     rb = J.with_heartbeats(rates, trades, J.quiet_seconds(*heard[::-1])).withWatermark("event_time", "5 seconds")
     sink = BatchFolderSink(f"{work}/sink")
-    q = J.start(J.as_result_messages(J.heartbeat_enrichment_stream_of(tb, rb)), sink, f"{work}/cp", available_now=False)
+    q = J.start(J.as_result_messages(J.enrichment_stream_of(tb, rb)), sink, f"{work}/cp", available_now=False)
     try:
         q.processAllAvailable()
         rows = J.decode_messages(sink.read(spark, J.MESSAGE_SCHEMA), False).collect()

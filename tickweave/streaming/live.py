@@ -59,8 +59,10 @@ def enrich_prices(
         }
         beats = quiet.heartbeats(ticks, idle_ms)
         fed = (J.with_beats(feed, beats.where(F.col("feed") == name)) for name, feed in ticks.items())
-        converted = J.heartbeat_enrichment_stream_of(*map(J.with_beats_deduplicated, fed), symbol, pair)
+        fed = (feed.withWatermark("event_time", J.WATERMARK_DELAY) for feed in fed)
+        converted = J.enrichment_stream_of(*fed, symbol, pair, dedupe=True)
         with quiet.timers_allowed(trades.sparkSession):
             return publish(J.as_result_messages(converted), sink, checkpoint, every)
-    converted = J.enrichment_stream_of(J.trade_tick_stream(trades, name=symbol), J.fx_tick_stream(rates, name=pair), symbol, pair)
+    ticks = J.trade_tick_stream(trades, dedupe=False, name=symbol), J.fx_tick_stream(rates, dedupe=False, name=pair)
+    converted = J.enrichment_stream_of(*ticks, symbol, pair, dedupe=True)
     return publish(J.as_result_messages(converted), sink, checkpoint, every)
