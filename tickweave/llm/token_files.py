@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tickweave.llm.words import utf8
 from tickweave.session import materialized
@@ -30,6 +31,10 @@ BLOCK_IDS = 1 << 20
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.int64) + 1
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
+# Latin letters of one code point in either case, and how byte-level tokenizers spell those beyond ASCII.
+LATIN = {c for c in map(chr, range(0x41, 0xFF)) if c.isalpha() and c not in "ªµº"}
+AS_BYTES = {ord(c): ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0] for c in LATIN if c > "\x7f"}
+
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of unsigned 32-bit integers."""
@@ -53,9 +58,11 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 class WordIds(dict):
     """Packed token ids of each word, remembered for the words seen lately.
 
-    For tokenizers that lower-case, drop white space and cut words where letters
-    end: a text's ids are those of its words in order, closing punctuation has ids
-    of its own, and a word of ASCII letters is one piece for the model.
+    For tokenizers that lower-case, drop white space, cut words where letters end and
+    work on bytes: a text's ids are those of its words in order, punctuation after a
+    Latin letter has ids of its own, and a word of Latin letters is one piece for the
+    model. Other letters can change in number when lower-cased, so their words are
+    left to the tokenizer as a whole.
     """
 
     def __init__(self, tokenizer: Tokenizer, kind: str, most: int = 400_000):
@@ -67,10 +74,10 @@ class WordIds(dict):
             self.clear()
         text = word.decode()
         letters = text.rstrip(",.")
-        if letters != text and letters and letters[-1].isalpha():
+        if letters != text and letters and letters[-1] in LATIN:
             value = self[letters.encode()] + self[text[len(letters) :].encode()]
-        elif text.isascii() and text.isalpha():
-            value = self._packed([t.id for t in self.tokenizer.model.tokenize(text.lower())])
+        elif all(c in LATIN for c in text):
+            value = self._packed([t.id for t in self.tokenizer.model.tokenize(text.lower().translate(AS_BYTES))])
         else:
             value = self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         self[word] = value
