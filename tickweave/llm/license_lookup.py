@@ -43,8 +43,12 @@ SPELLINGS = {
     "copyright owners": "copyright holders",
 }
 
-# A line that states who holds the copyright, and one that reserves all rights.
-COPYRIGHT_LINE = r"(?m)^\W*(copyright\b\s*(\(c\)|©|\d|:|<|\[)|\(c\)\s|©|all rights reserved\W*$).*$"
+# A line that states who holds the copyright, or one that reserves all rights. Each part stays on
+# its line, and the possessive ones give nothing back, so a line is read only a few times.
+NO_WORD = r"[^\p{L}\p{N}\r\n(©]*+"
+COPYRIGHT_LINE = (
+    rf"(?m)^{NO_WORD}(?:copyright\b[\t ]*+(?:\(c\)|[©\d:<\[])|\(c\)[\t ]|©|all rights reserved[^\p{{L}}\p{{N}}\r\n]*+$)[^\r\n]*+"
+)
 
 
 def canonical(text: Column) -> Column:
