@@ -32,7 +32,41 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 CODES = len(ALPHABET) + 1  # 0 stands for any other character
 PRIOR = 10  # how many observed pairs the frequency of the second character alone weighs
-SPANS = "array<struct<start:int,order:int,kind:string,end:int,value:string>>"
+SPAN = "struct<start:int,order:int,kind:string,end:int,value:string>"
+SPANS = f"array<{SPAN}>"
+BLOCK = 256
+
+
+def bound(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` evaluated once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def scanned(items: Column, start: dict[str, Column], step, kind: str) -> Column:
+    """What ``step`` gives for each item of an array in turn, without nulls.
+
+    ``step`` takes the state, a struct like ``start``, and an item; it returns the new
+    state as a dict and a value of type ``kind``. An appended array is copied, so values
+    are gathered block by block: time grows with the number of items.
+    """
+    struct = lambda fields: F.struct(*(c.alias(name) for name, c in fields.items()))
+    empty = lambda of: F.expr(f"CAST(array() AS array<{of}>)")
+
+    def one(state: Column, item: Column) -> Column:
+        new, value = step(state["now"], item)
+        out = bound(value, lambda v: F.when(v.isNull(), state["out"]).otherwise(F.array_append(state["out"], v)))
+        return F.struct(struct(new).alias("now"), out.alias("out"))
+
+    def fold(everything: Column) -> Column:
+        def block(state: Column, number: Column) -> Column:
+            some = F.slice(everything, number * BLOCK + 1, F.lit(BLOCK))
+            done = F.aggregate(some, F.struct(state["now"].alias("now"), empty(kind).alias("out")), one)
+            return bound(done, lambda d: F.struct(d["now"].alias("now"), F.array_append(state["out"], d["out"]).alias("out")))
+
+        begin = F.struct(struct(start).alias("now"), empty(f"array<{kind}>").alias("out"))
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.size(everything) / BLOCK).cast("int")), begin, block)["out"]
+
+    return F.flatten(bound(items, fold))
 
 
 def spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -42,15 +76,15 @@ def spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Colu
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    zero = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<struct<start:int,end:int>>)").alias("found"))
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["whole"])
-        return F.struct(end.alias("at"), F.array_append(state["found"], F.struct(start.alias("start"), end.alias("end"))).alias("found"))
+    def step(state: Column, pair: Column) -> tuple[dict[str, Column], Column]:
+        start = state["at"] + pair["gap"]
+        end = start + pair["whole"]
+        return {"at": end}, F.struct(start.alias("start"), end.alias("end"))
 
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"))
-    places = F.aggregate(F.slice(pairs, 1, F.size(whole)), zero, step)["found"]
+    gap, length = (F.transform(texts, F.length) for texts in (F.split(text, pattern, -1), whole))
+    pairs = F.slice(F.arrays_zip(gap.alias("gap"), length.alias("whole")), 1, F.size(whole))
+    places = scanned(pairs, {"at": F.lit(0)}, step, "struct<start:int,end:int>")
     named = F.transform(
         F.arrays_zip(places.alias("place"), value.alias("value")),
         lambda m: F.struct(
@@ -128,25 +162,41 @@ def find_secrets(documents: DataFrame, table: list[float], text: str = "text", l
     out = documents.select(F.struct("*").alias("row"), body.alias("text"))
     by_pattern = [spans(F.col("text"), *p) for p in PATTERNS]
     out = out.select("row", "text", F.concat(*by_pattern).alias("base"))
-    candidates = spans(F.col("text"), "random", CANDIDATE, 0, 16)
-    new = F.filter(
-        candidates,
-        lambda c: (randomness(c["value"], table) >= least_ratio)
-        & ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])),
-    )
+    random = F.filter(spans(F.col("text"), "random", CANDIDATE, 0, 16), lambda c: randomness(c["value"], table) >= least_ratio)
+    out = out.select("row", "base", F.array_sort(F.concat("base", random)).alias("all"))
+    new = F.when(F.size("all") > F.size("base"), apart("all")).otherwise(F.expr(f"CAST(array() AS {SPANS})"))
     return out.select("row", F.array_sort(F.concat("base", new)).alias("secrets"))
 
 
+def apart(found: str) -> Column:
+    """The random strings among spans sorted by start that overlap no span of a pattern.
+
+    One is held back until the next has come, as a pattern can still match inside.
+    """
+    none = F.lit(None).cast(SPAN)
+
+    def step(state: Column, span: Column) -> tuple[dict[str, Column], Column]:
+        held, random = state["held"], span["kind"] == "random"
+        free = held["end"] <= span["start"]
+        new = F.when(random, F.when(state["covered"] <= span["start"], span)).when(~free, none).otherwise(held)
+        covered = F.when(random, state["covered"]).otherwise(F.greatest(state["covered"], span["end"]))
+        return {"held": new, "covered": covered}, F.when(random, held)
+
+    last = F.struct(*(F.lit(v).cast(t).alias(n) for n, t, v in (("start", "int", 2**31 - 1), ("order", "int", 9), ("kind", "string", "random"), ("end", "int", 2**31 - 1), ("value", "string", ""))))
+    return scanned(F.array_append(found, last), {"held": none, "covered": F.lit(0)}, step, SPAN)
+
+
 def samples_from(documents: DataFrame, text: str = "text") -> DataFrame:
     """Labelled strings from the texts themselves: ``value`` and ``is_random``.
 
-    Values that the patterns find are random; words of letters in the same texts,
-    with at most underscores and hyphens between, are ordinary identifiers.
+    Values that the patterns find are random. Ordinary are, in the same texts, words of
+    letters with at most underscores and hyphens between and digits at the end, and
+    long numbers.
     """
     body = F.col(text)
     random = F.flatten(F.array(*(F.regexp_extract_all(body, F.lit(p), F.lit(g)) for _, p, g, _ in PATTERNS[:2])))
     hits = documents.where(body.rlike(PATTERNS[0][1]) | body.rlike(PATTERNS[1][1]))
-    word = F.lit(r"\b[A-Za-z][A-Za-z_-]{7,}+\b")
+    word = F.lit(r"\b(?:[A-Za-z][A-Za-z_-]{7,}+[0-9]{0,6}+|[0-9]{8,}+)\b")
     return (
         hits.select(F.explode(random).alias("value"), F.lit(True).alias("is_random"))
         .where("length(value) >= 16")
