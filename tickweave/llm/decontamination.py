@@ -25,7 +25,7 @@ from tickweave.session import materialized
 
 PHRASE = 13
 SAMPLE_EVERY = 8
-BENCHMARK_WORDS = 4_000_000  # searched at a time; a larger test set takes several passes
+BENCHMARK_WORDS = 400_000  # searched at a time, in about 80 MB of each Python worker; a larger test set takes several passes
 
 # Letters and digits stay, A-Z in lower case; every other ASCII byte ends a word.
 _FOLD = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
