@@ -32,8 +32,9 @@ from tickweave.session import materialized
 TREES = 8
 FIRST_TREES = 2
 NODE_DOCS = 768  # compared exhaustively in one task; larger nodes are cut into blocks, each of which repeats its documents
+SHINGLES = 2048  # a document counts once for each so many shingles, so that a task's memory is bounded: about 100 MB
 MOST_BLOCKS = 8  # a node in which documents would be repeated more often is crowded
-BROADCAST_IDS = 4_000_000  # 32 MB of ids; more are joined by shuffling
+BROADCAST_IDS = 1_000_000  # about 40 MB in memory; more are joined by shuffling
 COMMON_SHINGLES = 4_000_000  # ranked by frequency; any further ones count as rare, which costs time but no pair
 
 # Odd factors; each puts the shingles into an order of its own.
@@ -127,26 +128,27 @@ def components(links: DataFrame) -> DataFrame:
 def _nodes(members: DataFrame, sets: DataFrame, percent: int, thorough: bool) -> DataFrame:
     """``node``, ``block`` and ``id`` of what is to be compared together.
 
-    ``members`` has ``id``, ``root`` (what it is already joined with) and the
-    paths ``one`` and ``two`` of each tree. Nodes with a single root are left out.
+    ``members`` has ``id``, ``weight`` (how many documents it counts for), ``root``
+    (what it is already joined with) and the paths ``one`` and ``two`` of each tree.
+    Nodes with a single root are left out.
     """
 
     def sizes(rows: DataFrame, path: str) -> DataFrame:
-        found = rows.groupBy(path).agg(F.count("*").alias("n"), F.min("root").alias("r1"), F.max("root").alias("r2"))
+        found = rows.groupBy(path).agg(F.sum("weight").alias("n"), F.min("root").alias("r1"), F.max("root").alias("r2"))
         return found.where("r1 <> r2").select(path, "n")
 
     rows = materialized(members.join(sizes(members, "one"), "one"))
-    fits = rows.where(F.col("n") <= NODE_DOCS).select(F.col("one").alias("node"), "id", "root", "n")
+    fits = rows.where(F.col("n") <= NODE_DOCS).select(F.col("one").alias("node"), "id", "root", "weight", "n")
     large = rows.where(F.col("n") > NODE_DOCS).drop("n")
-    large = large.join(sizes(large, "two"), "two").select(F.col("two").alias("node"), "id", "root", "n")
+    large = large.join(sizes(large, "two"), "two").select(F.col("two").alias("node"), "id", "root", "weight", "n")
     whole = large.where(F.col("n") <= NODE_DOCS)
     single = _undivided(fits.union(whole))
     large = large.where(F.col("n") > NODE_DOCS)
     if not thorough:
         block = _part(F.ceil(F.col("n") / NODE_DOCS)).cast("string")
         return single.union(large.select("node", block.alias("block"), "id"))
-    large = materialized(_with_counts(large.select("node", "id", "root")))
-    crowded = large.where(F.col("outer") > MOST_BLOCKS).select("node", "id", "root")
+    large = materialized(_with_counts(large.drop("n")))
+    crowded = large.where(F.col("outer") > MOST_BLOCKS).select("node", "id", "root", "weight")
     out = single.union(_blocks(large.where(F.col("outer") <= MOST_BLOCKS)))
     return out if crowded.isEmpty() else out.union(_rare_nodes(crowded, sets, percent))
 
@@ -161,7 +163,7 @@ def _undivided(rows: DataFrame) -> DataFrame:
 
 def _with_counts(large: DataFrame) -> DataFrame:
     """Adds each node's largest group, ``main``, and the blocks that it and the other documents fill."""
-    counts = large.groupBy("node", "root").agg(F.count("*").alias("k"))
+    counts = large.groupBy("node", "root").agg(F.sum("weight").alias("k"))
     counts = counts.groupBy("node").agg(
         F.max_by("root", F.struct("k", "root")).alias("main"),
         F.ceil(F.max("k") * 2 / NODE_DOCS).alias("inner"),
@@ -218,7 +220,7 @@ def _rare_nodes(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     Documents that share a common shingle meet only inside of their old nodes.
     """
-    ids = materialized(crowded.select("id", "root").distinct())
+    ids = materialized(crowded.select("id", "root", "weight").distinct())
     sets = sets.join(_few(ids.select("id")), "id", "left_semi")
     ranked = _common(sets)
     order = np.argsort(ranked)
@@ -233,20 +235,21 @@ def _rare_nodes(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(kinds, ["code", "common", "low"]))
 
     paths = materialized(sets.select("id", F.explode(follow("codes")).alias("p")).select("id", "p.*"))
-    rare = paths.where("NOT common").join(ids, "id").select(F.xxhash64("code").alias("node"), "id", "root", "low")
-    often = paths.where("common").join(crowded, "id").select(F.xxhash64("node", "code").alias("node"), "id", "root", "low")
+    kept = ["id", "root", "weight", "low"]
+    rare = paths.where("NOT common").join(ids, "id").select(F.xxhash64("code").alias("node"), *kept)
+    often = paths.where("common").join(crowded, "id").select(F.xxhash64("node", "code").alias("node"), *kept)
     # Sets that can only meet smaller ones by a shingle needn't meet each other there.
     rows = rare.union(often).distinct().withColumn("side", F.when(F.col("low"), F.xxhash64("root")).otherwise(F.lit(0)))
     met = rows.groupBy("node").agg(
-        F.count("*").alias("n"),
+        F.sum("weight").alias("n"),
         F.bit_xor(F.xxhash64("id", "side")).alias("h1"),
         F.bit_xor(F.xxhash64("side", "id")).alias("h2"),
         *(f(c).alias(f"{c}{k}") for c in ("root", "side") for k, f in enumerate((F.min, F.max))),
     )
     # Shingles of one passage bring the same documents together; once is enough.
     met = met.where("root0 <> root1 AND side0 <> side1").groupBy("n", "h1", "h2").agg(F.min("node").alias("node"))
-    rows = materialized(rows.join(met.select("node", "n"), "node").select("node", "id", F.col("side").alias("root"), "n"))
-    large = _with_counts(rows.where(F.col("n") > NODE_DOCS).select("node", "id", "root"))
+    rows = materialized(rows.join(met.select("node", "n"), "node").select("node", "id", F.col("side").alias("root"), "weight", "n"))
+    large = _with_counts(rows.where(F.col("n") > NODE_DOCS).drop("n"))
     return _undivided(rows.where(F.col("n") <= NODE_DOCS)).union(_blocks(large))
 
 
@@ -284,7 +287,8 @@ def _judged(documents: DataFrame, doc_id: str, text: str, width: int, percent: i
             F.xxhash64(t, F.get("tokens", t), F.get("tokens", t + TREES)).alias("two"),
         ),
     )
-    members = materialized(own.select("id", F.explode(paths).alias("p")).select("id", "p.*"))
+    weight = F.greatest(F.lit(1), F.ceil(F.col("n_shingles") / SHINGLES)).alias("weight")
+    members = materialized(own.select("id", weight, F.explode(paths).alias("p")).select("id", "weight", "p.*"))
     sets = sketched.select("id", "codes").where("length(codes) > 0")
     start = members.where(F.col("tree") < FIRST_TREES).withColumn("root", F.col("id"))
     links = _links(start, sets, percent, thorough=False)
