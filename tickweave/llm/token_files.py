@@ -11,6 +11,7 @@ lost task leaves no partial file. They follow ascending document ids.
 
 from __future__ import annotations
 
+import re
 from array import array
 from functools import cache
 
@@ -35,6 +36,9 @@ MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 LATIN = {c for c in map(chr, range(0x41, 0xFF)) if c.isalpha() and c not in "ªµº"}
 AS_BYTES = {ord(c): ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0] for c in LATIN if c > "\x7f"}
 
+# A comma or full stop that closes a word. Parted from it, fewer different words are left to encode.
+CLOSING = re.compile(rb"[,.](?=\s)(?<=[A-Za-z].)")
+
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of unsigned 32-bit integers."""
@@ -65,7 +69,7 @@ class WordIds(dict):
     left to the tokenizer as a whole.
     """
 
-    def __init__(self, tokenizer: Tokenizer, kind: str, most: int = 400_000):
+    def __init__(self, tokenizer: Tokenizer, kind: str, most: int = 800_000):
         super().__init__()
         self.tokenizer, self.code, self.most = tokenizer, np.dtype(kind).char, most
 
@@ -76,8 +80,9 @@ class WordIds(dict):
         letters = text.rstrip(",.")
         if letters != text and letters and letters[-1] in LATIN:
             value = self[letters.encode()] + self[text[len(letters) :].encode()]
-        elif all(c in LATIN for c in text):
-            value = self._packed([t.id for t in self.tokenizer.model.tokenize(text.lower().translate(AS_BYTES))])
+        elif LATIN.issuperset(text):
+            lower = text.lower() if text.isascii() else text.lower().translate(AS_BYTES)
+            value = self._packed([t.id for t in self.tokenizer.model.tokenize(lower)])
         else:
             value = self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         self[word] = value
@@ -103,7 +108,8 @@ def encoder(tokenizer_file: str, end_id: int, kind: str):
     @arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         ids, end = word_ids(tokenizer_file, kind).__getitem__, np.array([end_id], kind).tobytes()
-        return pa.array([b"".join([*map(ids, (t or b"").split()), end]) for t in utf8(texts)], pa.binary())
+        words = (CLOSING.sub(rb" \g<0>", t or b"").split() for t in utf8(texts))
+        return pa.array([b"".join([*map(ids, doc), end]) for doc in words], pa.binary())
 
     return encode
 
