@@ -69,7 +69,7 @@ class WordIds(dict):
     left to the tokenizer as a whole.
     """
 
-    def __init__(self, tokenizer: Tokenizer, kind: str, most: int = 800_000):
+    def __init__(self, tokenizer: Tokenizer, kind: str, most: int = 300_000):
         super().__init__()
         self.tokenizer, self.code, self.most = tokenizer, np.dtype(kind).char, most
 

@@ -25,7 +25,7 @@ def utf8(texts: pa.Array) -> list[bytes | None]:
 class WordHashes(dict):
     """64-bit hash of each word, remembered for the words seen lately."""
 
-    def __init__(self, most: int = 400_000):
+    def __init__(self, most: int = 200_000):
         super().__init__()
         self.most = most
 
