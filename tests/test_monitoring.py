@@ -18,6 +18,7 @@ CASES = [
     ("hourly_feed_health", M.hourly_feed_health, M.HOURLY_FEED_HEALTH_SQL, ["topic", "hour_start"]),
     ("symbol_activity_ranking", M.symbol_activity_ranking, M.SYMBOL_ACTIVITY_RANKING_SQL, ["hour_start", "rank"]),
     ("symbol_hourly_summary", M.symbol_hourly_summary, M.SYMBOL_HOURLY_SUMMARY_SQL, ["symbol", "hour_start"]),
+    ("trading_bursts", M.trading_bursts, M.TRADING_BURSTS_SQL, ["symbol", "burst_start"]),
     ("fx_silent_gaps", M.fx_silent_gaps, M.FX_SILENT_GAPS_SQL, ["pair", "silent_from"]),
 ]
 

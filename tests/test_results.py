@@ -90,3 +90,25 @@ def test_chart_keeps_repeats_and_nulls(spark, tmp_path):
     rows = R.chart_latest_points(spark, folder).orderBy("position").collect()
     assert [r.position for r in rows] == list(range(1, 21))
     assert rows[-1].result is None and rows[0].result == 1282500.0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_price_history_matches_duckdb_sql(spark, folder):
+    base = data_dir(folder)
+    actual = R.published_price_history(spark, base).toPandas()
+    expected = duck(base, R.PUBLISHED_PRICE_HISTORY_SQL)
+    assert_same(actual, expected[list(actual.columns)], ["symbol", "window_start_ws", "version"])
+
+
+def test_price_history_sets_bad_records_aside(spark, tmp_path):
+    # Made-up records: a price that is revised, comes back and is repeated, and three that do not decode.
+    other = GOOD.replace("1282500.0", "1.0")
+    messages = [("A", GOOD), ("A", None), ("a ", GOOD), ("A", other), ("A", "{}x"), (None, GOOD), ("A", GOOD), ("A", GOOD.replace("10\"", "\""))]
+    _write_enriched(str(tmp_path), messages)
+    table = str(tmp_path / "quarantine")
+    got = R.published_price_history(spark, str(tmp_path), table).orderBy("version").collect()
+    second = lambda t: t and t.second
+    assert [(r.version, r.result, second(r.valid_from), second(r.valid_to), r.records) for r in got] == [
+        (1, 1282500.0, 0, 3, 2), (2, 1.0, 3, 6, 1), (3, 1282500.0, 6, None, 1)
+    ]
+    assert sorted(r.offset for r in spark.read.parquet(table).collect()) == [101, 104, 107]

@@ -191,6 +191,30 @@ def fx_silent_gaps(spark: SparkSession, base_dir: str, threshold_seconds: int =
     )
 
 
+def trading_bursts(spark: SparkSession, base_dir: str, pause_ms: int = 5000) -> DataFrame:
+    """Stretches of two or more ticks of a symbol without a pause of more than ``pause_ms``.
+
+    Ticks are summed up by time first, then scanned in blocks of time, so that a hot
+    symbol spreads over many tasks. Columns: symbol, burst_start, burst_end, ticks,
+    low, high (both null if no tick has a price).
+    """
+    session.prepare(spark)
+    ticks = _trades(spark, base_dir, "symbol", "timez", "price").where(F.col("symbol").isNotNull())
+    times = ticks.groupBy("symbol", "timez").agg(
+        F.count("*").alias("ticks"), F.min("price").alias("low"), F.max("price").alias("high")
+    )
+    times = session.materialized(S.previous_row(times, ["symbol"], "timez", ["ticks", "low", "high"]))
+    pause = F.col("timez") - F.col("previous.timez") > pause_ms
+    times = times.withColumn("start", F.when(F.coalesce(pause, F.lit(True)), F.col("timez")))
+    bursts = S.prior_max(times, ["symbol"], "timez", "start", "started").groupBy("symbol", F.coalesce("start", "started").alias("start"))
+    bursts = bursts.agg(
+        F.max("timez").alias("end"), F.sum("ticks").alias("ticks"), F.min("low").alias("low"), F.max("high").alias("high")
+    )
+    return bursts.where(F.col("ticks") > 1).select(
+        "symbol", F.timestamp_millis("start").alias("burst_start"), F.timestamp_millis("end").alias("burst_end"), "ticks", "low", "high"
+    )
+
+
 # Expected results as DuckDB SQL ------------------------------------------------------
 
 _FEEDS = "WITH" + TRADE_TICKS_CTE + "," + FX_TICKS_CTE + """,
@@ -234,6 +258,20 @@ SELECT symbol, date_trunc('hour', event_time) AS hour_start, count(*) AS ticks,
        avg(price) AS avg_price, min(event_time) AS first_trade, max(event_time) AS last_trade
 FROM trade_ticks WHERE symbol IS NOT NULL GROUP BY ALL"""
 
+TRADING_BURSTS_SQL = "WITH" + TRADE_TICKS_CTE + """,
+t AS (
+  SELECT symbol, timez, price, timez - lag(timez) OVER (PARTITION BY symbol ORDER BY timez) AS since
+  FROM trade_ticks WHERE symbol IS NOT NULL
+),
+b AS (
+  SELECT *, count(*) FILTER (WHERE since IS NULL OR since > 5000)
+              OVER (PARTITION BY symbol ORDER BY timez ROWS UNBOUNDED PRECEDING) AS burst
+  FROM t
+)
+SELECT symbol, make_timestamp(min(timez) * 1000) AS burst_start, make_timestamp(max(timez) * 1000) AS burst_end,
+       count(*) AS ticks, min(price) AS low, max(price) AS high
+FROM b GROUP BY symbol, burst HAVING count(*) > 1"""
+
 FX_SILENT_GAPS_SQL = "WITH" + FX_TICKS_CTE + """,
 t AS (SELECT DISTINCT pair, epoch_ms(event_time) AS ms FROM fx_ticks WHERE pair IS NOT NULL),
 p AS (SELECT *, lag(ms) OVER (PARTITION BY pair ORDER BY ms) AS prev FROM t)

@@ -11,6 +11,7 @@ from tickweave.operators import latest as T
 from tickweave.operators import results as R
 from tickweave.operators import sequence as S
 from tickweave.plans import enrichment
+from tickweave.plans.ticks import QUARANTINE_COLUMNS, write_quarantine
 from tickweave.sources.logs import ENRICHED_LOG, read_log
 
 SYMBOL = "BTCUSDT"
@@ -65,6 +66,20 @@ def enriched_window_gaps(spark: SparkSession, base_dir: str, window_seconds: int
     )
 
 
+def published_price_history(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Every version of each published window, with the time for which it was on show.
+
+    Records that do not decode go to a quarantine table instead of failing the job.
+    Columns: symbol, window_start_ws, version, avg_fx_rate, avg_price, result,
+    valid_from, valid_to, records.
+    """
+    session.prepare(spark)
+    rows = session.materialized(R.judged_results(read_log(spark, base_dir, ENRICHED_LOG)))
+    dropped = rows.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    write_quarantine(spark, dropped, quarantine or session.new_work_dir(spark, "enriched_quarantine"))
+    return R.price_versions(rows.where(F.col("reason").isNull()))
+
+
 def enriched_relaunch_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Windows written more than once, with the number of differing versions.
 
@@ -158,6 +173,25 @@ SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY arrived, "partiti
        window_start_ws, result
 FROM ranked WHERE rk <= 20"""
 
+PUBLISHED_PRICE_HISTORY_SQL = "WITH" + ENRICHED_CTE + """,
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR avg_fx_rate IS DISTINCT FROM lag(avg_fx_rate) OVER w
+            OR avg_price IS DISTINCT FROM lag(avg_price) OVER w OR result IS DISTINCT FROM lag(result) OVER w AS new
+  FROM enriched WHERE symbol IS NOT NULL AND window_start_ws IS NOT NULL
+  WINDOW w AS (PARTITION BY symbol, window_start_ws ORDER BY arrived, "partition", "offset")
+),
+numbered AS (
+  SELECT *, sum(new::INT) OVER (PARTITION BY symbol, window_start_ws ORDER BY arrived, "partition", "offset"
+                                ROWS UNBOUNDED PRECEDING)::BIGINT AS version
+  FROM marked
+),
+versions AS (
+  SELECT symbol, window_start_ws, version, any_value(avg_fx_rate) AS avg_fx_rate, any_value(avg_price) AS avg_price,
+         any_value(result) AS result, min(arrived) AS valid_from, count(*) AS records
+  FROM numbered GROUP BY symbol, window_start_ws, version
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY symbol, window_start_ws ORDER BY version) AS valid_to FROM versions"""
+
 ENRICHED_WINDOW_GAPS_SQL = "WITH" + ENRICHED_CTE + """,
 s AS (
   SELECT DISTINCT symbol, epoch(window_start_ws)::BIGINT AS sec FROM enriched
