@@ -69,20 +69,22 @@ class WordIds(dict):
     left to the tokenizer as a whole.
     """
 
-    def __init__(self, tokenizer: Tokenizer, kind: str, most: int = 300_000):
+    def __init__(self, tokenizer: Tokenizer, kind: str, most: int = 600_000):
         super().__init__()
         self.tokenizer, self.code, self.most = tokenizer, np.dtype(kind).char, most
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.most:
             self.clear()
+        if word.isalpha():  # of bytes, true for ASCII letters only
+            value = self[word] = self._packed([t.id for t in self.tokenizer.model.tokenize(word.lower().decode())])
+            return value
         text = word.decode()
         letters = text.rstrip(",.")
         if letters != text and letters and letters[-1] in LATIN:
             value = self[letters.encode()] + self[text[len(letters) :].encode()]
         elif LATIN.issuperset(text):
-            lower = text.lower() if text.isascii() else text.lower().translate(AS_BYTES)
-            value = self._packed([t.id for t in self.tokenizer.model.tokenize(lower)])
+            value = self._packed([t.id for t in self.tokenizer.model.tokenize(text.lower().translate(AS_BYTES))])
         else:
             value = self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         self[word] = value
