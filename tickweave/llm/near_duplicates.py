@@ -34,6 +34,7 @@ FIRST_TREES = 2
 NODE_DOCS = 768  # compared exhaustively in one task; larger nodes are cut into blocks, each of which repeats its documents
 SHINGLES = 2048  # a document counts once for each so many shingles, so that a task's memory is bounded: about 100 MB
 MOST_BLOCKS = 8  # a node in which documents would be repeated more often is crowded
+DOCS_AT_ONCE = 1000
 BROADCAST_IDS = 1_000_000  # about 40 MB in memory; more are joined by shuffling
 COMMON_SHINGLES = 4_000_000  # ranked by frequency; any further ones count as rare, which costs time but no pair
 
@@ -41,23 +42,33 @@ COMMON_SHINGLES = 4_000_000  # ranked by frequency; any further ones count as ra
 _ORDERS = mixed(np.arange(1, 2 * TREES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def sketcher(width: int):
-    """A column function from text to its shingle set, a digest of the set and its minwise tokens."""
-    names, known = ["n_shingles", "digest", "tokens", "codes"], WordHashes()
+def sketched(rows: DataFrame, width: int) -> DataFrame:
+    """Documents' shingle sets in place of their texts, with a digest and the minwise tokens of each.
 
-    @arrow_udf("struct<n_shingles:long,digest:binary,tokens:array<long>,codes:binary>")
-    def sketch(texts: pa.Array) -> pa.Array:
-        size, digest, tokens, codes = [], [], [], []
-        for text in utf8(texts):
-            found = shingles(known.of((text or b"").lower().split()), width)
-            size.append(len(found))
-            digest.append(xxhash.xxh3_128_digest(found) if len(found) else None)
-            tokens.append((found[:, None] * _ORDERS).min(axis=0).view(np.int64) if len(found) else None)
-            codes.append(np.unique(found.astype(np.uint32)).tobytes())
-        kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip((size, digest, tokens, codes), kinds)], names)
+    ``rows`` has ``doc_id``, ``version`` and ``text``.
+    """
 
-    return sketch
+    def sketch(batches):
+        known = WordHashes()
+        for batch in batches:
+            # In small parts, as a batch's texts, words and shingles are in memory together.
+            for part in (batch.slice(k, DOCS_AT_ONCE) for k in range(0, batch.num_rows, DOCS_AT_ONCE)):
+                size, digest, tokens, codes = [], [], [], []
+                for text in utf8(part.column(2)):
+                    found = shingles(known.of((text or b"").lower().split()), width)
+                    size.append(len(found))
+                    digest.append(xxhash.xxh3_128_digest(found) if len(found) else None)
+                    tokens.append((found[:, None] * _ORDERS).min(axis=0).view(np.int64) if len(found) else None)
+                    codes.append(np.unique(found.astype(np.uint32)).tobytes())
+                kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
+                made = [pa.array(c, k) for c, k in zip((size, digest, tokens, codes), kinds)]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *made], names)
+        pa.default_memory_pool().release_unused()  # the process stays, for other tasks
+
+    names = ["doc_id", "version", "n_shingles", "digest", "tokens", "codes"]
+    key = rows.schema["doc_id"].dataType.simpleString()
+    made = "n_shingles long, digest binary, tokens array<long>, codes binary"
+    return rows.select("doc_id", "version", "text").mapInArrow(sketch, f"doc_id {key}, version long, {made}")
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -268,16 +279,14 @@ def _links(members: DataFrame, sets: DataFrame, percent: int, thorough: bool) ->
 
 def _judged(documents: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
     """The columns of ``near_duplicates``, and ``version``, which tells texts under one id apart."""
-    sketched = documents.select(
-        F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("version"), sketcher(width)(F.col(text)).alias("s")
-    )
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("version"), F.col(text).alias("text"))
     # Rows are numbered, as ids can repeat or be missing.
-    sketched = materialized(sketched.select("doc_id", "version", "s.*", F.monotonically_increasing_id().alias("id")))
+    seen = materialized(sketched(rows, width).withColumn("id", F.monotonically_increasing_id()))
     # Equal sets are one document from here on: the first of their rows.
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
-    first = sketched.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id"), F.min(order).alias("best"))
+    first = seen.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id"), F.min(order).alias("best"))
     first = materialized(first)
-    own = sketched.join(first.select("id"), "id", "left_semi")
+    own = seen.join(first.select("id"), "id", "left_semi")
     at = F.sequence(F.lit(0), F.lit(TREES - 1))
     paths = F.transform(
         at,
@@ -289,7 +298,7 @@ def _judged(documents: DataFrame, doc_id: str, text: str, width: int, percent: i
     )
     weight = F.greatest(F.lit(1), F.ceil(F.col("n_shingles") / SHINGLES)).alias("weight")
     members = materialized(own.select("id", weight, F.explode(paths).alias("p")).select("id", "weight", "p.*"))
-    sets = sketched.select("id", "codes").where("length(codes) > 0")
+    sets = seen.select("id", "codes").where("length(codes) > 0")
     start = members.where(F.col("tree") < FIRST_TREES).withColumn("root", F.col("id"))
     links = _links(start, sets, percent, thorough=False)
     roots = components(links)
@@ -300,7 +309,7 @@ def _judged(documents: DataFrame, doc_id: str, text: str, width: int, percent: i
     groups = first.join(linked.drop("best").join(best, "root"), "digest", "left").select(
         F.col("digest").alias("of"), F.coalesce("group_best", "best").alias("best")
     )
-    out = sketched.select("doc_id", "version", "n_shingles", "digest").join(groups, F.col("digest") == F.col("of"), "left")
+    out = seen.select("doc_id", "version", "n_shingles", "digest").join(groups, F.col("digest") == F.col("of"), "left")
     own = F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("version") == F.col("best.version"))
     return out.select(
         "doc_id",
