@@ -181,3 +181,13 @@ def test_a_stream_starts_at_given_offsets(spark, tiny_dir, tmp_path):
     want = L.log_scan_from_offsets(spark, tiny_dir)
     got = sink.read(spark).drop("hour")
     assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
+def test_equal_rows_are_found_with_one_shuffle(spark, capsys):
+    # Made-up sends of 500 texts, each sent twice hours apart.
+    rows = spark.range(1000).selectExpr("'c' AS conn_id", "id % 500 AS text", "id * 120000 AS at", "id")
+    found = S.earlier_equal(rows, ["conn_id", "text"], ["at", "id"], "at", 5000, in_time_order=True)
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("hashpartitioning") == 1
+    assert found.count() == 0

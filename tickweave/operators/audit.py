@@ -90,9 +90,9 @@ def repeated_sends(
     original_offset, delay_ms``.
     """
     ms = F.floor(F.unix_micros("timestamp") / 1000).cast("long")
-    # A digest stands for the bytes; the key's length keeps it apart from the value.
+    # A digest of 16 bytes stands for the message; the key's length keeps it apart from the value.
     sent = F.concat(F.coalesce(F.octet_length("key"), F.lit(-1)).cast("string").cast("binary"), F.lit(b":"), F.coalesce("key", F.lit(b"")), F.coalesce("value", F.lit(b"")))
-    sends = records.select(*PARTITION, F.sha2(sent, 256).alias("sent"), "offset", ms.alias("_ms"))
+    sends = records.select(*PARTITION, F.unhex(F.left(F.sha2(sent, 256), F.lit(32))).alias("sent"), "offset", ms.alias("_ms"))
     found = earlier_equal(sends, [*PARTITION, "sent"], ["offset"], "_ms", within_ms)
     return found.select(
         *RECORD_ID,
