@@ -183,6 +183,19 @@ def test_a_stream_starts_at_given_offsets(spark, tiny_dir, tmp_path):
     assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
 
 
+@pytest.mark.parametrize("missing", [None, 1234])
+def test_start_offsets_of_many_partitions_are_looked_up(spark, missing):
+    from tickweave.sources.logs import from_offsets
+
+    # A made-up topic of 2,000 partitions with 6 records each; of one partition no offset is committed.
+    starts = {"t": {p: p % 7 for p in range(2000) if p != missing}, "u": {0: 9}}
+    condition = from_offsets(starts)
+    rows = spark.range(12_000).selectExpr("'t' AS topic", "CAST(id % 2000 AS INT) AS partition", "id div 2000 AS offset")
+    got = {(r.partition, r.offset) for r in rows.where(condition).collect()}
+    assert got == {(p, o) for p in range(2000) for o in range(6) if o >= starts["t"].get(p, 0)}
+    assert str(condition).count(">=") < 40
+
+
 def test_equal_rows_are_found_with_one_shuffle(spark, capsys):
     # Made-up sends of 500 texts, each sent twice hours apart.
     rows = spark.range(1000).selectExpr("'c' AS conn_id", "id % 500 AS text", "id * 120000 AS at", "id")
