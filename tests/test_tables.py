@@ -185,3 +185,16 @@ def test_late_ticks_revise_converted_prices(spark, odd_dir, tmp_path):
     before = sorted(TB.read_revised(spark, root).collect(), key=str)
     TB.revise_converted(spark, root, trades.where("false"), rates.where("false"))
     assert sorted(TB.read_revised(spark, root).collect(), key=str) == before
+
+
+def test_a_prepared_batch_is_not_computed_again(spark, tmp_path, monkeypatch):
+    from tickweave.operators import merge as M
+
+    def batch(*ids):
+        return spark.createDataFrame([(i, i % 2) for i in ids], "id long, part int")
+
+    path = str(tmp_path / "table")
+    M.insert_absent(spark, path, batch(1, 2), ["id"], ["part"], prepared=True)
+    monkeypatch.setattr(M, "materialized", None)
+    M.insert_absent(spark, path, batch(2, 3, 4), ["id"], ["part"], prepared=True)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4]

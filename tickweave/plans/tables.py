@@ -285,13 +285,15 @@ def revise_converted(
     trades = K.trade_ticks(trade_batch, columns=TRADE_LEDGER).where(F.col("symbol").isNotNull())
     rates = K.of_series(K.fx_ticks(fx_batch, columns=RATE_LEDGER), K.FX_SERIES, pair)
     trades, rates = (session.materialized(with_event_partitions(ticks)) for ticks in (trades, rates))
-    M.insert_absent(spark, f"{root}/ticks", trades, RECORD_ID, TICK_PARTITIONS)
-    M.insert_absent(spark, f"{root}/rates", rates, RECORD_ID, TICK_PARTITIONS)
+    # Decoding has dropped the copies within the batch.
+    M.insert_absent(spark, f"{root}/ticks", trades, RECORD_ID, TICK_PARTITIONS, prepared=True)
+    M.insert_absent(spark, f"{root}/rates", rates, RECORD_ID, TICK_PARTITIONS, prepared=True)
 
     start = W.wall_clock(F.window("event_time", W.DEFAULT_SIZE)["start"]).alias("window_start_ws")
-    new_trades = trades.select("symbol", start, *TICK_PARTITIONS).distinct()
-    new_rates = rates.select(start, *TICK_PARTITIONS).distinct()
-    touched = new_trades.select("window_start_ws", *TICK_PARTITIONS).union(new_rates).distinct()
+    # Asked for at every step below, so they are found once.
+    new_trades = session.materialized(trades.select("symbol", start, *TICK_PARTITIONS).distinct())
+    new_rates = session.materialized(rates.select(start, *TICK_PARTITIONS).distinct())
+    touched = session.materialized(new_trades.select("window_start_ws", *TICK_PARTITIONS).union(new_rates).distinct())
     hours = M.values_filter(touched, TICK_PARTITIONS)
 
     def known(name: str, ticks: DataFrame) -> DataFrame:
@@ -302,10 +304,9 @@ def revise_converted(
     rows = J.convert(windows, lead=["symbol"])
     of_trades = new_trades.select("symbol", "window_start_ws")
     of_rates = new_rates.select("window_start_ws")
-    # Each window once: those that a rate touches, and of the others those that a trade touches.
-    revised = rows.join(of_rates, "window_start_ws", "left_semi").unionByName(
-        rows.join(of_rates, "window_start_ws", "left_anti").join(of_trades, ["symbol", "window_start_ws"], "left_semi")
-    )
+    by_rate, by_trade = of_rates.withColumn("by_rate", F.lit(True)), of_trades.withColumn("by_trade", F.lit(True))
+    revised = rows.join(by_rate, "window_start_ws", "left").join(by_trade, ["symbol", "window_start_ws"], "left")
+    revised = revised.where("by_rate OR by_trade").select(*rows.columns)
 
     def rebuild(current: DataFrame) -> DataFrame:
         kept = current.join(of_rates, "window_start_ws", "left_anti").join(of_trades, ["symbol", "window_start_ws"], "left_anti")
