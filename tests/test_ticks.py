@@ -155,3 +155,36 @@ def test_text_cannot_bring_the_end_mark_along(spark):
     texts = ['{"timez":1},{"_end":1}] junk', '{"timez":1},{"_end":"1"}]', '{"timez":1} {}', '{"timez":1}']
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r.d is not None for r in df.select(D.json_fields(F.col("t"), ["timez"]).alias("d")).collect()] == [False, False, False, True]
+
+
+def test_plain_messages_skip_the_json_reader_and_read_alike(spark):
+    from pyspark.sql import functions as F
+
+    from tickweave.functions import decode as D
+    from tickweave.operators import ticks as K
+    from tickweave.sources.logs import LOG_SCHEMA
+
+    # Messages made up for the test: whether they are plain, then time and price (no time: dropped).
+    cases = [
+        ('{"price": 91.38762, "timez": 1772442000055}', True, 1772442000055, 91.38762),
+        ('{"timez":1772442000055,"price":7}', True, 1772442000055, 7.0),
+        ('{"price": 0.1, "timez": 99999999999999}', True, 99999999999999, 0.1),
+        ('{"price": 1, "timez": 5}\n', False, 5, 1.0),
+        ('{"price": -2.5, "timez": 5}', False, 5, -2.5),
+        ('{"price": 1e3, "timez": 5}', False, 5, 1000.0),
+        ('{"price": "8", "timez": "5"}', False, 5, 8.0),
+        ('{"price": null, "timez": 5}', False, 5, None),
+        ('{"price": 1, "timez": 5, "x": 2}', False, 5, 1.0),
+        ('{"price": 1, "timez": 5}\u2028', False, None, None),
+        ('{"price": 1, "timez": 5}{}', False, None, None),
+        ('{"price": 1, "timez": 05}', False, None, None),
+        ('{"price": 1, "timez": 5.0}', False, None, None),
+        ('{"price": 1, "timez": 999999999999999}', False, None, None),
+        (None, True, None, None),
+    ]
+    at = dt.datetime(2026, 3, 2)
+    log = spark.createDataFrame([(b"A", c[0] and c[0].encode(), "t", 0, k, at, 0) for k, c in enumerate(cases)], LOG_SCHEMA)
+    reader = log.select("offset", D.not_plain(F.col("value").cast("string"), "price").alias("rest"))
+    assert {r.offset for r in reader.collect() if r.rest is None} == {k for k, c in enumerate(cases) if c[1]}
+    got = {r.offset: (r.timez, r.price) for r in K.trade_ticks(log).collect()}
+    assert got == {k: c[2:] for k, c in enumerate(cases) if c[2] is not None}
